@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsync.plans import inbound
+from fieldsync.plans import inbound, logistics
 from fieldsync.sources.messages import RECEIPT_SCHEMA
 from fieldsync.sources.tables import Tables
 
@@ -188,3 +188,44 @@ def unanswered_orders(spark: SparkSession, data_dir: str, answered_before: str =
     log = r.where(F.col("received_at") < F.lit(answered_before).cast("timestamp_ntz")).select("msg_id")
     return (r.where(F.col("reply_type") == "ORDER_RESPONSE").join(log, "msg_id", "left_anti")
             .select("msg_id", "path", "status", "original_id"))
+
+
+RESERVATION_SCHEMA = "id long, task_id string, reserved decimal(18,4), picked decimal(18,4)"
+
+
+def feed_order_patterns(spark: SparkSession, data_dir: str, template_type: str = "ZS") -> DataFrame:
+    """Sales-order templates (type ZS) named by order messages."""
+    t = inbound.order_templates(Inbound(spark, data_dir).headers)
+    return t.where(F.col("code") == template_type).select(
+        "code", F.col("code").alias("name"), F.lit("T").alias("active"), "orders", "last_used")
+
+
+def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inbound.enrich_orders(Inbound(spark, data_dir).headers)
+
+
+def approve_orders(spark: SparkSession, data_dir: str, reservations: DataFrame | None = None) -> DataFrame:
+    """Approval of every imported order; each order line is a reservation
+    task.  Without a reservations table no line is covered, so only type O
+    orders and orders without lines are approved."""
+    p = Inbound(spark, data_dir)
+    _, tasks = inbound.order_lines_as_tasks(p.upserted, p.items)
+    res = reservations if reservations is not None else spark.createDataFrame([], RESERVATION_SCHEMA)
+    orders = p.upserted.select(F.col("symbol").alias("order_id"), "order_type")
+    return logistics.approve_orders(orders, tasks, res)
+
+
+def order_confirmations(spark: SparkSession, data_dir: str, reservations: DataFrame | None = None) -> DataFrame:
+    """The reservation and extended replies of every processed order message."""
+    p = Inbound(spark, data_dir)
+    done = p.outcomes.where((F.col("msg_type") == "ORDER") & (F.col("status") == "PROCESSED"))
+    orders = done.join(p.headers.select("msg_id", "order_number"), "msg_id") \
+        .select(F.col("msg_id").cast("string").alias("order_id"), "msg_id", "order_number", "file_name")
+    lines = p.items.select(F.col("msg_id").cast("string").alias("order_id"),
+                           F.concat_ws("-", "msg_id", "pos").alias("order_line_id"), "pos",
+                           F.col("seller_item_id").alias("item"), "quantity")
+    tasks = lines.select(F.col("order_line_id").alias("id"), "order_line_id", "order_id",
+                         F.col("item").alias("item_id"), F.coalesce("quantity", F.lit(0)).alias("quantity"),
+                         F.lit("ZASI").alias("task_type"))
+    res = reservations if reservations is not None else spark.createDataFrame([], RESERVATION_SCHEMA)
+    return logistics.order_confirmations(orders, lines, tasks, res)

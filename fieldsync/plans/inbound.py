@@ -483,3 +483,66 @@ def replies(outcomes: DataFrame, messages: DataFrame, order_symbols: DataFrame,
                     id_tag.alias("id_tag"), original.alias("original_id"), "status", "error",
                     symbol.alias("erp_symbol"), "received_at")
 
+
+
+# ---------------------------------------------------------------- templates and enrichment
+
+CASH_PAYMENT_METHODS = ("GOT", "POBR", "KARTA")   # paid on the spot: no payment term
+
+
+def order_templates(headers: DataFrame) -> DataFrame:
+    """The order templates in use, as named by order messages: one row per
+    template code with the number of orders and the last use."""
+    return (headers.where(F.col("pattern").isNotNull())
+            .groupBy(F.col("pattern").alias("code"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.max("received_at").alias("last_used")))
+
+
+def enrich_orders(headers: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+    """Orders joined to their template, with currency, payment days and the
+    earlier message of the same order, if any.
+
+    ``templates`` (optional): code, base_currency, currency, payment_days,
+    sales_point.  Currency is the template's base currency, else its
+    currency.  Payment days are 0 for cash methods (GOT, POBR, KARTA), else
+    the message's, else the template's.  ``existing_msg_id`` is the first
+    earlier message with the same (order number, buyer): the order it
+    created is updated instead of a new one being made.
+    """
+    h = headers
+    if templates is not None:
+        t = templates.select(F.col("code").alias("pattern"), "base_currency", F.col("currency").alias("t_currency"),
+                             F.col("payment_days").alias("t_days"), "sales_point")
+        h = h.join(F.broadcast(t), "pattern", "left")
+    else:
+        h = (h.withColumn("base_currency", F.lit(None).cast("string"))
+             .withColumn("t_currency", F.lit(None).cast("string"))
+             .withColumn("t_days", F.lit(None).cast("int"))
+             .withColumn("sales_point", F.lit(None).cast("string")))
+    keyed = h.where(F.col("order_number").isNotNull() & F.col("buyer").isNotNull())
+    first = keyed.groupBy("order_number", "buyer").agg(
+        F.min_by(F.struct("msg_id", "received_at"), F.struct("received_at", "msg_id")).alias("_first"))
+    j = h.join(first, ["order_number", "buyer"], "left")
+    earlier = F.when(F.col("_first.msg_id") != F.col("msg_id"), F.col("_first.msg_id"))
+    days = F.when(F.col("payment_method").isin(*CASH_PAYMENT_METHODS), F.lit(0)) \
+        .otherwise(F.coalesce(F.col("payment_days"), F.col("t_days")))
+    return j.select("msg_id", "order_number", "buyer", "pattern", "sales_point",
+                    F.coalesce("base_currency", "t_currency").alias("currency"),
+                    days.cast("int").alias("payment_days"), earlier.alias("existing_msg_id"))
+
+
+def order_lines_as_tasks(orders: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of each order (from its latest message) and the
+    reservation tasks they stand for, one task per line.
+
+    Returns ``(lines, tasks)``: lines ``order_id, order_line_id, pos, item,
+    quantity`` and tasks in the shape :mod:`fieldsync.plans.logistics` reads.
+    """
+    latest = orders.select(F.col("symbol").alias("order_id"), F.col("latest_msg_id").alias("msg_id"))
+    lines = (items.join(latest, "msg_id")
+             .select("order_id", F.concat_ws("-", "msg_id", "pos").alias("order_line_id"), "pos",
+                     F.col("seller_item_id").alias("item"), "quantity"))
+    tasks = lines.select(F.col("order_line_id").alias("id"), "order_line_id", "order_id",
+                         F.col("item").alias("item_id"), F.coalesce("quantity", F.lit(0)).alias("quantity"),
+                         F.lit("ZASI").alias("task_type"))
+    return lines, tasks
