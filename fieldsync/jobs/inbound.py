@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsync.plans import inbound, logistics
-from fieldsync.sources.messages import RECEIPT_SCHEMA
+from fieldsync.session import scratch_path
+from fieldsync.sources.messages import parse_inbox, typed
 from fieldsync.sources.tables import Tables
 
 
@@ -22,16 +23,21 @@ class Inbound:
     """The inbound pipeline over one table folder, built lazily."""
 
     def __init__(self, spark: SparkSession, data_dir: str, mode: str = "all"):
+        self.spark = spark
         self.t = Tables(spark, data_dir)
         self.mode = mode
 
     @cached_property
     def messages(self) -> DataFrame:
-        return self.t.inbound_messages
+        """Every message parsed once and stored in the shared folder, so the
+        jobs below read typed rows instead of parsing bodies again."""
+        path = scratch_path(self.spark, "parsed-inbox")
+        parse_inbox(self.t.inbound_messages).write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return inbound.order_messages(self.messages)
+        return typed(self.messages, "OUT/orders", "Order", "order_x")
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -51,13 +57,12 @@ class Inbound:
 
     @cached_property
     def cancellations(self) -> DataFrame:
-        msgs = inbound.order_messages(self.messages, "OUT/canceled_reservations")
+        msgs = typed(self.messages, "OUT/canceled_reservations", "Order", "order_x")
         return inbound.cancel_orders(msgs, self.upserted)
 
     @cached_property
     def receipts(self) -> DataFrame:
-        parsed = inbound._typed(self.messages, "OUT/new_kp", "NewKPConfirmation", RECEIPT_SCHEMA)
-        return inbound.receipt_rows(parsed)
+        return inbound.receipt_rows(typed(self.messages, "OUT/new_kp", "NewKPConfirmation", "receipt_x"))
 
     @cached_property
     def validation(self) -> DataFrame:
@@ -91,7 +96,7 @@ class Inbound:
 
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inbound.route_messages(Inbound(spark, data_dir).messages)
+    return inbound.route_messages(Tables(spark, data_dir).inbound_messages)
 
 
 ROUTE_MESSAGES_SQL = """
@@ -105,7 +110,7 @@ FROM inbound_messages
 
 
 def route_by_root(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inbound.route_by_root(Inbound(spark, data_dir).messages)
+    return inbound.route_by_root(Tables(spark, data_dir).inbound_messages)
 
 
 def parse_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from fieldsync.functions.columns import (
 from fieldsync.operators.ordering import hour_bucket, rank_in_order, running_max_in_order
 from fieldsync.sources.messages import (
     CUSTOMER_SCHEMA, ORDER_SCHEMA, RECEIPT_SCHEMA, ROOT_OF_TYPE, classify, type_by_folder,
-    type_by_root, with_xml,
+    type_by_root, typed, with_xml,
 )
 
 ARRIVAL = ("received_at", "msg_id")
@@ -51,7 +51,14 @@ def route_by_root(messages: DataFrame) -> DataFrame:
                     F.when(F.col("well_formed"), type_by_root(F.col("root"))).alias("msg_type"))
 
 
+_PARSED_COLUMN = {ORDER_SCHEMA: "order_x", RECEIPT_SCHEMA: "receipt_x", CUSTOMER_SCHEMA: "customer_x"}
+
+
 def _typed(messages: DataFrame, folder: str, root: str, schema: str) -> DataFrame:
+    """Well-formed messages of a folder with the given root, parsed as
+    ``x``; messages already parsed by ``parse_inbox`` are not parsed again."""
+    if _PARSED_COLUMN.get(schema) in messages.columns:
+        return typed(messages, folder, root, _PARSED_COLUMN[schema])
     m = messages.where(F.col("folder") == folder)
     parsed = with_xml(m, schema)
     return parsed.where(F.col("well_formed") & (F.col("root") == root))
@@ -374,9 +381,12 @@ def customer_fields(parsed: DataFrame) -> DataFrame:
 
 
 def customer_messages(messages: DataFrame, msg_type: str) -> DataFrame:
-    typed = messages.withColumn("_t", type_by_folder(F.col("folder"), F.col("file_name"))) \
+    of_type = messages.withColumn("_t", type_by_folder(F.col("folder"), F.col("file_name"))) \
         .where(F.col("_t") == msg_type).drop("_t")
-    parsed = with_xml(typed, CUSTOMER_SCHEMA)
+    if "customer_x" in messages.columns:
+        parsed = of_type.withColumn("x", F.col("customer_x"))
+    else:
+        parsed = with_xml(of_type, CUSTOMER_SCHEMA)
     return customer_fields(parsed.where(F.col("well_formed") & (F.col("root") == ROOT_OF_TYPE[msg_type])))
 
 
@@ -420,16 +430,18 @@ def inbox_log(messages: DataFrame) -> DataFrame:
     """Landed files: READY when the body has content, else ERROR."""
     landed = messages.where(F.col("file_name").contains(".xml"))
     empty = F.coalesce(F.length("body"), F.lit(0)) == 0
-    return landed.select("msg_id", "received_at", "folder", "file_name",
-                         F.when(empty, "ERROR").otherwise("READY").alias("status"),
-                         F.when(empty, "EMPTY_FILE").alias("error"), "body", "on_time")
+    return landed.select("*", F.when(empty, "ERROR").otherwise("READY").alias("status"),
+                         F.when(empty, "EMPTY_FILE").alias("error"))
 
 
 def message_outcomes(taken: DataFrame, order_errors: DataFrame, cancel_status: DataFrame,
                      receipt_errors: DataFrame) -> DataFrame:
     """One outcome per taken message: the first of MALFORMED, WRONG_ROOT,
     UNKNOWN_TYPE and the error of its own job; PROCESSED when none."""
-    c = classify(taken.select("msg_id", "received_at", "folder", "file_name", "body"))
+    if "well_formed" in taken.columns:
+        c = taken.select("msg_id", "received_at", "folder", "file_name", "well_formed", "root")
+    else:
+        c = classify(taken.select("msg_id", "received_at", "folder", "file_name", "body"))
     c = c.withColumn("msg_type", type_by_folder(F.col("folder"), F.col("file_name")))
     expected = None
     for t, r in ROOT_OF_TYPE.items():
@@ -454,11 +466,17 @@ def replies(outcomes: DataFrame, messages: DataFrame, order_symbols: DataFrame,
             cancel_symbols: DataFrame, customer_symbols: DataFrame) -> DataFrame:
     """The reply to each outcome: type, path, id tag, original id and the
     ERP symbol of a successful order, cancellation or new customer."""
-    parsed = with_xml(messages.select("msg_id", "body"), REPLY_ID_SCHEMA, "x")
-    ids = parsed.select("msg_id", F.when(F.col("well_formed"), F.struct(
-        blank_to_null("x.OrderHeader.OrderNumber").alias("order_no"),
-        blank_to_null("x.BasicData.MobizID").alias("mobiz"),
-        blank_to_null("x.KPNumber").alias("kp"))).alias("_ids"))
+    if "order_x" in messages.columns:
+        ids = messages.select("msg_id", F.when(F.col("well_formed"), F.struct(
+            blank_to_null("order_x.OrderHeader.OrderNumber").alias("order_no"),
+            blank_to_null("customer_x.BasicData.MobizID").alias("mobiz"),
+            blank_to_null("receipt_x.KPNumber").alias("kp"))).alias("_ids"))
+    else:
+        parsed = with_xml(messages.select("msg_id", "body"), REPLY_ID_SCHEMA, "x")
+        ids = parsed.select("msg_id", F.when(F.col("well_formed"), F.struct(
+            blank_to_null("x.OrderHeader.OrderNumber").alias("order_no"),
+            blank_to_null("x.BasicData.MobizID").alias("mobiz"),
+            blank_to_null("x.KPNumber").alias("kp"))).alias("_ids"))
     j = (outcomes.join(ids, "msg_id", "left")
          .join(order_symbols.select("msg_id", F.col("symbol").alias("_os")), "msg_id", "left")
          .join(cancel_symbols.select("msg_id", F.col("order_symbol").alias("_cs")), "msg_id", "left")

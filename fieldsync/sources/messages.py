@@ -123,3 +123,41 @@ def type_by_folder(folder: Column, file_name: Column) -> Column:
             value = F.when(F.upper(file_name).contains("CUSTOMER_DATA"), "CUSTOMER_DATA").otherwise(t)
         expr = F.when(folder == f, value) if expr is None else expr.when(folder == f, value)
     return expr
+
+
+def parse_inbox(messages: DataFrame) -> DataFrame:
+    """Parse every message once, with the schema of the type its folder
+    implies, and classify it.
+
+    Adds ``order_x`` (orders and cancellations), ``receipt_x`` and
+    ``customer_x`` (each NULL outside its folders), ``well_formed`` and
+    ``root``.  A ``CASE`` branch is evaluated only for rows it selects, so
+    each body goes through the XML reader exactly once.
+    """
+    folder = F.col("folder")
+    known = list(TYPE_OF_FOLDER)
+
+    def parsed(schema: str, folders: list[str]) -> Column:
+        return F.when(folder.isin(*folders), F.from_xml(F.col("body"), schema, XML_OPTIONS))
+
+    df = messages.withColumns({
+        "order_x": parsed(ORDER_SCHEMA, ["OUT/orders", "OUT/canceled_reservations"]),
+        "receipt_x": parsed(RECEIPT_SCHEMA, ["OUT/new_kp"]),
+        "customer_x": parsed(CUSTOMER_SCHEMA, ["OUT/new_customer"]),
+        "_probe": F.when(~folder.isin(*known) | folder.isNull(),
+                         F.from_xml(F.col("body"), "_corrupt_record STRING", XML_OPTIONS)),
+    })
+    corrupt = F.coalesce(F.col("order_x._corrupt_record"), F.col("receipt_x._corrupt_record"),
+                         F.col("customer_x._corrupt_record"), F.col("_probe._corrupt_record"))
+    root = root_name(F.col("body"))
+    ok = (F.coalesce(F.length("body"), F.lit(0)) > 0) & corrupt.isNull() & root.isNotNull() \
+        & _closes_root(F.col("body"), root)
+    return (df.withColumn("well_formed", F.coalesce(ok, F.lit(False)))
+            .withColumn("root", F.when(F.col("well_formed"), root)).drop("_probe"))
+
+
+def typed(parsed: DataFrame, folder: str, root: str, column: str) -> DataFrame:
+    """Well-formed messages of ``folder`` with root ``root`` from
+    :func:`parse_inbox`, their parsed struct as ``x``."""
+    return (parsed.where((F.col("folder") == folder) & F.col("well_formed") & (F.col("root") == root))
+            .withColumn("x", F.col(column)))
