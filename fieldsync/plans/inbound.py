@@ -403,8 +403,8 @@ def import_new_customers(fields: DataFrame, contractors: DataFrame, sales_reps:
                  F.count(F.lit(1)).alias("_n"), F.count("district").alias("_nn")))
     district = F.when((F.col("_nd") == 1) & (F.col("_nn") == F.col("_n")), F.col("_d"))
     ranked = rank_in_order(fields, [], [F.col(c) for c in ARRIVAL], hour_bucket("received_at"), "_rank")
-    # ``used`` is a single-row aggregate: attach it by a constant key
-    j = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(used.withColumn("_one", F.lit(1))), "_one")
+    # the highest number in use is one value, read as a scalar subquery
+    j = ranked.withColumn("_used", used.scalar())
     j = j.join(F.broadcast(reps), "rep_code", "left")
     n = (F.coalesce(F.col("_used"), F.lit(0)) + F.col("_rank")).cast("decimal(38,0)").cast("string")
     return j.select("msg_id", F.concat(F.lit(NEW_SYMBOL_PREFIX), n).alias("symbol"), "external_id", "name",
