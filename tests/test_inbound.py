@@ -197,3 +197,36 @@ def test_inbox_log_takes_xml_files(spark, name, expected):
                          (3, "OUT/orders", "z.xml", "")])
     got = {r.msg_id: (r.status, r.error) for r in inbound.inbox_log(m).collect()}
     assert got == {1: (expected, None), 3: ("ERROR", "EMPTY_FILE")}
+
+
+def customer_xml(root, mobiz, name="", city="", emails=(), rep=""):
+    mails = "".join(f"<Email>{e}</Email>" for e in emails)
+    return (f"<{root}><BasicData><MobizID>{mobiz}</MobizID><Name>{name}</Name><Address><City>{city}</City>"
+            f"</Address>{mails}</BasicData><AdditionalData><SalesRepresentativeID>{rep}"
+            f"</SalesRepresentativeID></AdditionalData></{root}>")
+
+
+def test_new_customer_symbols_continue_from_existing(spark):
+    m = messages(spark, [
+        (1, "OUT/new_customer", "n1.xml", customer_xml("NewCustomer", "M1", "A", emails=("a@x", "b@x"), rep="PH1")),
+        (2, "OUT/new_customer", "n2.xml", customer_xml("NewCustomer", "M2", "B", rep="PH2")),
+        (3, "OUT/new_customer", "CUSTOMER_DATA_3.xml", customer_xml("CustomerData", "M1", "A2")),
+        (4, "OUT/new_customer", "n4.xml", customer_xml("NewCustomer", "M4", "C", rep="PH3")),
+    ])
+    contractors = spark.createDataFrame([("NKKX7",), ("NKKX12",), ("K0000000001",), ("NKKXA",)], "symbol string")
+    reps = spark.createDataFrame([("PH1", "D01"), ("PH2", "D02"), ("PH2", "D03"), ("PH3", None)],
+                                 "code string, district string")
+    fields = inbound.customer_messages(m, "NEW_CONTRACTORS")
+    got = {r.msg_id: (r.symbol, r.email, r.district) for r in
+           inbound.import_new_customers(fields, contractors, reps).collect()}
+    assert got == {1: ("NKKX13", "a@x", "D01"), 2: ("NKKX14", None, None), 4: ("NKKX15", None, None)}
+
+
+def test_customer_updates_take_newest_non_empty_value(spark):
+    m = messages(spark, [
+        (1, "OUT/new_customer", "CUSTOMER_DATA_1.xml", customer_xml("CustomerData", "M1", "Old", "Ci")),
+        (2, "OUT/new_customer", "customer_data_2.xml", customer_xml("CustomerData", "M1", "New", "")),
+        (3, "OUT/new_customer", "CUSTOMER_DATA_3.xml", customer_xml("NewCustomer", "M1", "Wrong root")),
+    ])
+    rows = inbound.update_customers(inbound.customer_messages(m, "CUSTOMER_DATA")).collect()
+    assert [(r.symbol, r.name, r.city, r.message_count, r.pays_vat) for r in rows] == [("M1", "New", "Ci", 2, "T")]
