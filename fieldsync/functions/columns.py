@@ -134,3 +134,12 @@ def valid_at(start, end, as_of) -> Column:
     NULL start never matches."""
     d = F.lit(as_of).cast("date") if not isinstance(as_of, Column) else as_of
     return (_col(start) <= d) & (_col(end).isNull() | (_col(end) >= d))
+
+
+def pack_attributes(*cols: str) -> Column:
+    """Present optional fields as a name/value map: NULL and empty values
+    are left out, names are the upper-cased column names."""
+    pairs = []
+    for c in cols:
+        pairs += [F.lit(c.upper()), F.col(c).cast("string")]
+    return F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull() & (v != ""))
