@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsync.jobs.inbound import PROCESS_INBOUND_MESSAGES_SQL, VALIDATE_CASH_RECEIPTS_SQL
 from fieldsync.plans.queue_sql import PENDING_QUEUE_SQL
 from fieldsync.session import scratch_path
 from fieldsync.sources.tables import Tables
@@ -59,7 +60,15 @@ SELECT feed, key, first_seq AS last_seq FROM ({PENDING_QUEUE_SQL}) q
 """
 
 
+STREAM_CASH_RECEIPTS_SQL = f"""
+SELECT msg_id, status, error, existing_kp FROM ({VALIDATE_CASH_RECEIPTS_SQL}) v
+"""
+
+
 def stream_inbound_processing(spark: SparkSession, data_dir: str) -> DataFrame:
     out = streaming.inbound_processing_stream(spark, _table(data_dir, "inbound_messages"),
                                               Tables(spark, data_dir), scratch_path(spark, "inbound-stream"))
     return out.select("msg_id", "msg_type", "status", "error")
+
+
+STREAM_INBOUND_PROCESSING_SQL = PROCESS_INBOUND_MESSAGES_SQL
