@@ -478,9 +478,9 @@ def approve_orders(spark: SparkSession, data_dir: str, reservations: DataFrame |
     return logistics.approve_orders(orders, tasks, res)
 
 
-def order_confirmations(spark: SparkSession, data_dir: str, reservations: DataFrame | None = None) -> DataFrame:
-    """The reservation and extended replies of every processed order message."""
-    p = Inbound(spark, data_dir)
+def confirmation_inputs(p: Inbound) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(orders, lines, tasks)`` of every processed order message: one
+    reservation task per line, in the shapes the confirmations read."""
     done = p.outcomes.where((F.col("msg_type") == "ORDER") & (F.col("status") == "PROCESSED"))
     orders = done.join(p.headers.select("msg_id", "order_number"), "msg_id") \
         .select(F.col("msg_id").cast("string").alias("order_id"), "msg_id", "order_number", "file_name")
@@ -490,5 +490,12 @@ def order_confirmations(spark: SparkSession, data_dir: str, reservations: DataFr
     tasks = lines.select(F.col("order_line_id").alias("id"), "order_line_id", "order_id",
                          F.col("item").alias("item_id"), F.coalesce("quantity", F.lit(0)).alias("quantity"),
                          F.lit("ZASI").alias("task_type"))
+    return orders, lines, tasks
+
+
+def order_confirmations(spark: SparkSession, data_dir: str, reservations: DataFrame | None = None) -> DataFrame:
+    """The reservation and extended replies of every processed order message."""
+    p = Inbound(spark, data_dir)
+    orders, lines, tasks = confirmation_inputs(p)
     res = reservations if reservations is not None else spark.createDataFrame([], RESERVATION_SCHEMA)
     return logistics.order_confirmations(orders, lines, tasks, res)

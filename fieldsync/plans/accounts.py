@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldsync.functions.columns import format_decimal, months_between, shift_months
-from fieldsync.operators.nesting import nest
 
 
 def contract_status(contracts: DataFrame, lines: DataFrame, repayments: DataFrame, customers: DataFrame,
@@ -103,8 +102,8 @@ def support_funds(fund_rows: DataFrame, as_of, keys: DataFrame | None = None, mo
 
 
 def loyalty_points(entries: DataFrame, invoices: DataFrame, customers: DataFrame,
-                   keys: DataFrame | None = None, history_newest_first: bool = True) -> DataFrame:
-    """One row per (dirty) point entry with its customer's totals.
+                   keys: DataFrame | None = None) -> DataFrame:
+    """Point totals of every customer that owns a dirty entry, as flat rows.
 
     ``entries``: id, customer_id, invoice_id (optional), is_real ('T'/'N'), points.
     ``invoices``: id, invoice_date.  ``customers``: id, symbol.
@@ -112,8 +111,15 @@ def loyalty_points(entries: DataFrame, invoices: DataFrame, customers: DataFrame
     Totals are over all the customer's entries (real, temporary, all).  The
     calculation date is the invoice date of the customer's newest dated
     entry, one day later when a newer entry exists, 2000-01-01 when none is
-    dated; it expires 24 months later.  ``history`` lists the customer's
-    invoiced entries, newest first.
+    dated; it expires 24 months later.
+
+    ``record`` tells the two kinds of row apart: one ``ENTRY`` row per dirty
+    entry with its customer's totals and dates, and one ``HISTORY`` row per
+    invoiced entry of each such customer with the entry's own invoice date
+    and expiry (a higher ``entry_id`` is a newer entry).  The history stays
+    as rows rather than a list nested into every entry, so a customer with a
+    very long history is spread over many tasks and is never repeated per
+    dirty entry.
     """
     e = entries.join(invoices.select(F.col("id").alias("invoice_id"), "invoice_date"), "invoice_id", "left")
     per_customer = e.groupBy("customer_id").agg(
@@ -127,19 +133,24 @@ def loyalty_points(entries: DataFrame, invoices: DataFrame, customers: DataFrame
         F.when(F.col("_dated.id") == F.col("_max_id"), F.col("_dated.invoice_date"))
         .otherwise(F.date_add(F.col("_dated.invoice_date"), 1)),
         F.lit("2000-01-01").cast("date"))
-    per_customer = per_customer.withColumn("calculation_date", calc)
-    rows = entries if keys is None else entries.join(keys.select(F.col("key").alias("id")), "id", "left_semi")
+    per_customer = (per_customer.withColumn("calculation_date", calc)
+                    .join(customers.select(F.col("id").alias("customer_id"), F.col("symbol").alias("client_symbol")),
+                          "customer_id", "left")
+                    .select("customer_id", "client_symbol", "sum_real_points", "sum_temporary_points", "sum_points",
+                            "calculation_date"))
+    dirty = entries if keys is None else entries.join(keys.select(F.col("key").alias("id")), "id", "left_semi")
+    touched = dirty.select("customer_id").distinct()
     kind = F.when(F.col("is_real") == "T", "RZECZYWISTE").otherwise("TYMCZASOWE")
-    history = e.where(F.col("invoice_date").isNotNull())
-    out = (rows.join(per_customer, "customer_id")
-           .join(customers.select(F.col("id").alias("customer_id"), F.col("symbol").alias("client_symbol")),
-                 "customer_id", "left"))
-    out = nest(out, history, ["customer_id"], "history",
-               [kind.alias("points_type"), F.col("points").alias("points_value"),
-                F.col("invoice_date").alias("calculation_date"),
-                shift_months(F.col("invoice_date"), 24).alias("expire_date")],
-               [(-F.col("id")) if history_newest_first else F.col("id")])
-    return out.select(F.col("id").alias("entry_id"), "client_symbol", kind.alias("points_type"),
-                      F.col("points").alias("points_value"), "sum_real_points", "sum_temporary_points",
-                      "sum_points", "calculation_date",
-                      shift_months(F.col("calculation_date"), 24).alias("expire_date"), "history")
+    entry_rows = dirty.join(per_customer, "customer_id").select(
+        F.lit("ENTRY").alias("record"), F.col("id").alias("entry_id"), "client_symbol",
+        kind.alias("points_type"), F.col("points").alias("points_value"), "sum_real_points",
+        "sum_temporary_points", "sum_points", "calculation_date",
+        shift_months(F.col("calculation_date"), 24).alias("expire_date"))
+    history = (e.where(F.col("invoice_date").isNotNull()).join(touched, "customer_id", "left_semi")
+               .join(per_customer, "customer_id"))
+    history_rows = history.select(
+        F.lit("HISTORY").alias("record"), F.col("id").alias("entry_id"), "client_symbol",
+        kind.alias("points_type"), F.col("points").alias("points_value"), "sum_real_points",
+        "sum_temporary_points", "sum_points", F.col("invoice_date").alias("calculation_date"),
+        shift_months(F.col("invoice_date"), 24).alias("expire_date"))
+    return entry_rows.unionByName(history_rows)

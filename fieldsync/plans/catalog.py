@@ -50,6 +50,7 @@ def rule_members(components: DataFrame, items: DataFrame, id_col: str = "id") ->
         matched = items.select(F.col(id_col).alias("item_id"), F.explode(hits).alias("rule_no"))
     else:
         matched = spark.createDataFrame([], "item_id long, rule_no int")
+    components = components.select("id", "rule")
     members = (components.join(F.broadcast(rule_ids), "rule")
                .join(matched, "rule_no")
                .select(F.col("id").alias("component_id"), "item_id"))
@@ -63,25 +64,30 @@ def kits_feed(kits: DataFrame, components: DataFrame, items: DataFrame, stock: D
     """Kits with available stock, prices and nested components.
 
     ``kits``: id, index_code, name, price_before, price_after, valid_to.
-    ``components``: id, kit_id, item_id, quantity, is_bonus, is_dynamic.
+    ``components``: id, kit_id, item_id, quantity, is_bonus, is_dynamic, rule.
     ``items``: id, index_code, contract_flag.  ``stock``: item_id, available.
     ``members``: output of :func:`rule_members`.  ``contract_payment`` is
     N when the component item's flag is T, else Y.
+
+    A kit holds a handful of components, so they are nested.  A dynamic
+    component's rule may select any number of items; the component carries
+    the rule and the number of items it selects, and the items themselves
+    are the flat rows of :func:`rule_members`.
     """
     k = kits if keys is None else kits.join(keys.select(F.col("key").alias("id")), "id", "left_semi")
     k = k.join(stock.select(F.col("item_id").alias("id"), "available"), "id", "left")
-    dyn = members.join(items.select(F.col("id").alias("item_id"), F.col("index_code").alias("member_index")),
-                       "item_id")
-    comp = components.join(items.select(F.col("id").alias("item_id"), F.col("index_code").alias("item_index"),
-                                        "contract_flag"), "item_id", "left")
-    comp = nest(comp, dyn, {"id": "component_id"}, "dynamic_components",
-                [F.col("item_id"), F.col("member_index")], [F.col("item_id")])
+    counts = members.groupBy("component_id").agg(F.count(F.lit(1)).alias("_members"))
+    comp = (components.join(items.select(F.col("id").alias("item_id"), F.col("index_code").alias("item_index"),
+                                         "contract_flag"), "item_id", "left")
+            .join(counts, components["id"] == counts["component_id"], "left"))
+    dynamic = F.col("is_dynamic") == "T"
     out = nest(k, comp, {"id": "kit_id"}, "components",
                [F.col("item_id"), F.col("item_index"), format_decimal("quantity", 4).alias("quantity"),
                 F.col("is_bonus").alias("bonus"),
-                F.when(F.col("is_dynamic") == "T", "DYNAMIC").otherwise("STATIC").alias("kind"),
+                F.when(dynamic, "DYNAMIC").otherwise("STATIC").alias("kind"),
                 F.when(F.col("contract_flag") == "T", "N").otherwise("Y").alias("contract_payment"),
-                F.col("dynamic_components")],
+                F.when(dynamic, F.col("rule")).alias("rule"),
+                F.when(dynamic, F.coalesce(F.col("_members"), F.lit(0))).alias("rule_items")],
                [F.col("id")])
     return out.select("id", "index_code", "name", format_decimal("available", 4).alias("available"),
                       format_decimal("price_before", 4).alias("price_before"),

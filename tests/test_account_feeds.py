@@ -38,11 +38,30 @@ def test_loyalty_points_worked_case(spark):
                                     "id long, customer_id long, invoice_id long, is_real string, points decimal(18,4)")
     invoices = spark.createDataFrame([(100, D(2016, 3, 10))], "id long, invoice_date date")
     customers = spark.createDataFrame([(7, "K7")], "id long, symbol string")
-    out = {r.entry_id: r for r in accounts.loyalty_points(entries, invoices, customers).collect()}
+    rows = accounts.loyalty_points(entries, invoices, customers).collect()
+    out = {r.entry_id: r for r in rows if r.record == "ENTRY"}
     r = out[1]
     assert (r.sum_real_points, r.sum_temporary_points, r.sum_points) == (Decimal(10), Decimal(5), Decimal(15))
     assert (r.calculation_date, r.expire_date) == (D(2016, 3, 11), D(2018, 3, 11))
-    assert len(r.history) == 1 and out[2].points_type == "TYMCZASOWE"
+    assert out[2].points_type == "TYMCZASOWE"
+    history = [(h.entry_id, h.calculation_date, h.expire_date) for h in rows if h.record == "HISTORY"]
+    assert history == [(1, D(2016, 3, 10), D(2018, 3, 10))]
+
+
+def test_loyalty_points_only_touched_customers(spark):
+    entries = spark.createDataFrame([(1, 7, 100, "T", Decimal(10)), (2, 7, 101, "N", Decimal(5)),
+                                     (3, 8, 102, "T", Decimal(1)), (4, 9, None, "T", None)],
+                                    "id long, customer_id long, invoice_id long, is_real string, points decimal(18,4)")
+    invoices = spark.createDataFrame([(100, D(2016, 3, 10)), (101, D(2016, 4, 1)), (102, D(2016, 5, 1))],
+                                     "id long, invoice_date date")
+    customers = spark.createDataFrame([(7, "K7"), (8, "K8")], "id long, symbol string")
+    keys = spark.createDataFrame([(1,), (4,)], "key long")
+    rows = accounts.loyalty_points(entries, invoices, customers, keys).collect()
+    assert sorted((r.record, r.entry_id) for r in rows) == [("ENTRY", 1), ("ENTRY", 4), ("HISTORY", 1),
+                                                            ("HISTORY", 2)]
+    undated = [r for r in rows if r.entry_id == 4][0]
+    assert undated.calculation_date == D(2000, 1, 1) and undated.client_symbol is None
+    assert {r.calculation_date for r in rows if r.entry_id == 1 and r.record == "ENTRY"} == {D(2016, 4, 1)}
 
 
 def test_support_funds_trailing_months(spark):
