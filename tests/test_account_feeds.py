@@ -135,3 +135,26 @@ def test_delivery_with_two_notes_is_quarantined(spark):
     got = {r.id: (r.tracking_number, r.quarantined, [x.line_no for x in r.lines])
            for r in logistics.deliveries_feed(docs, lines, tracking).collect()}
     assert got == {1: ("T1", False, [1, 2]), 2: (None, True, [])}
+
+
+def test_kits_feed_counts_rule_items_and_keeps_static_components(spark):
+    kits = spark.createDataFrame([(1, "K-1", "Set", Decimal(10), Decimal(8), D(2025, 12, 31)),
+                                  (2, "K-2", "Empty set", None, None, None)],
+                                 "id long, index_code string, name string, price_before decimal(18,4), "
+                                 "price_after decimal(18,4), valid_to date")
+    components = spark.createDataFrame([(11, 1, 5, Decimal(2), "N", "N", None),
+                                        (12, 1, None, Decimal(1), "T", "T", "size > 1"),
+                                        (13, 1, None, Decimal(1), "N", "T", "size > 100")],
+                                       "id long, kit_id long, item_id long, quantity decimal(18,4), "
+                                       "is_bonus string, is_dynamic string, rule string")
+    items = spark.createDataFrame([(5, "I-5", "T", 1), (6, "I-6", None, 2), (7, "I-7", "N", 3)],
+                                  "id long, index_code string, contract_flag string, size int")
+    stock = spark.createDataFrame([(1, Decimal(3))], "item_id long, available decimal(18,4)")
+    members, _ = catalog.rule_members(components.where("is_dynamic = 'T'"), items)
+    out = {r.id: r for r in catalog.kits_feed(kits, components, items, stock, members).collect()}
+    assert out[2].components == [] and out[2].available is None
+    comps = {c.kind + str(c.rule_items): c for c in out[1].components}
+    assert set(comps) == {"STATICNone", "DYNAMIC2", "DYNAMIC0"}
+    static = comps["STATICNone"]
+    assert (static.item_index, static.quantity, static.contract_payment) == ("I-5", "2", "N")
+    assert out[1].available == "3"
