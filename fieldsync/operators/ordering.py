@@ -28,7 +28,8 @@ def rank_in_order(df: DataFrame, group: list[str], order: list[Column], bucket:
     b = df.withColumn("_bucket", bucket)
     g = group or []
     numbered = b.withColumn("_rn", F.row_number().over(Window.partitionBy(*g, "_bucket").orderBy(*order)))
-    counts = b.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # Counted from the numbered rows: both branches read one shuffle.
+    counts = numbered.groupBy(*g, "_bucket").agg(F.max("_rn").alias("_n"))
     before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return (numbered.join(offsets, [*g, "_bucket"])
@@ -44,7 +45,7 @@ def running_max_in_order(df: DataFrame, group: list[str], order: list[Column], b
     running = Window.partitionBy(*group, "_bucket").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, 0)
     local = b.withColumn("_local", F.max(value).over(running))
-    per_bucket = b.groupBy(*group, "_bucket").agg(F.max(value).alias("_bmax"))
+    per_bucket = local.groupBy(*group, "_bucket").agg(F.max("_local").alias("_bmax"))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.withColumn("_prev", F.max("_bmax").over(before)).drop("_bmax")
     return (local.join(carried, [*group, "_bucket"])

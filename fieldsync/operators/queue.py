@@ -128,7 +128,9 @@ def number_within_buckets(df: DataFrame, group: list[str], order: list[str],
     b = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
     w = Window.partitionBy(*group, "_bucket").orderBy(*order)
     numbered = b.withColumn("_rn", F.row_number().over(w))
-    counts = b.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # The counts come from the numbered rows, so both branches read the same
+    # shuffle and the input is computed once.
+    counts = numbered.groupBy(*group, "_bucket").agg(F.max("_rn").alias("_n"))
     wo = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(wo), F.lit(0))).drop("_n")
     return (numbered.join(F.broadcast(offsets), [*group, "_bucket"])
