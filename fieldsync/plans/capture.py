@@ -102,8 +102,15 @@ def pending_queue(changes: DataFrame, chunk: int | None = None) -> DataFrame:
 
 
 def pending_keys(changes: DataFrame, feed: str) -> DataFrame:
-    """Distinct pending keys of one feed, as a single ``key`` column."""
-    return pending_queue(changes).where(F.col("feed") == feed).select("key")
+    """Distinct pending keys of one feed, as a single ``key`` column.
+
+    Only the source tables that feed it are read: the filter on ``source``
+    reaches the Parquet scan, so row groups (or partitions, when the change
+    feed is partitioned by source) of other tables are skipped.
+    """
+    sources = [s for s, f in FEED_OF_SOURCE.items() if f == feed]
+    return (pending_queue(changes.where(F.col("source").isin(*sources)))
+            .where(F.col("feed") == feed).select("key"))
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str, watched: list[str],
