@@ -15,26 +15,54 @@ from pyspark.sql import functions as F
 
 from fieldsync.operators.queue import DELETE, INSERT, UPDATE, fold_signals
 
-# Outbound feed dirtied by a change of each source table.
+# Outbound feed dirtied by a change of each source table.  Attachments pick
+# their feed by kind (ATTACHMENT_FEEDS) and are not listed here.
 FEED_OF_SOURCE = {
     "contractors": "CONTRACTORS",
     "addresses": "CONTRACTORS",
+    "address_uses": "CONTRACTORS",
     "credit_limits": "CONTRACTORS",
     "commodities": "COMMODITIES",
     "prices": "COMMODITIES",
+    "minimum_prices": "COMMODITIES",
     "item_groups": "COMMODITIES",
+    "item_units": "COMMODITIES",
     "stock_lots": "WAREHOUSES",
     "sales_invoices": "INVOICES",
     "settlements": "INVOICES_PAYMENTS",
     "reps": "SALES_REPRESENTATIVES",
+    "stock_documents": "DELIVERIES",
+    "discount_assignments": "DISCOUNTS",
+    "payment_methods": "PAYMENTS_METHODS",
+    "loyalty_points": "LOYALITY_POINTS",
+    "order_templates": "ORDERS_PATTERNS",
+    "reservations": "RESERVATIONS",
+    "kit_components": "SETS_COMPONENTS",
+    "delivery_methods": "DELIVERY_METHODS",
+    "contracts": "CONTRACTS",
 }
 
-# Child tables whose change dirties the parent named by ``ref_id``.
-CHILD_SOURCES = ("addresses", "credit_limits", "prices", "item_groups")
+# Attachment kind (the ``label`` of the image) and the feed it dirties.
+ATTACHMENT_FEEDS = {"KONTRAKT": "CONTRACT_ATTACHMENT", "INMTR_DKMT": "COMMODITY_ATTACHMENT"}
+
+# Child tables whose change dirties the parent named by ``ref_id``; a delete
+# updates the parent too, read from the old row.
+CHILD_SOURCES = ("addresses", "address_uses", "credit_limits", "prices", "minimum_prices", "item_groups",
+                 "item_units", "kit_components")
 # Entity tables whose own operation is passed on.
 ENTITY_SOURCES = ("contractors", "commodities", "reps")
+# Tables whose insert and update send UPDATE and whose delete sends DELETE.
+UPDATE_DELETE_SOURCES = ("discount_assignments", "payment_methods", "loyalty_points", "delivery_methods",
+                         "reservations")
+# Tables whose insert and update send UPDATE and whose delete sends nothing.
+UPDATE_ONLY_SOURCES = ("attachments", "order_templates")
+# Documents published once approved (flag rising to T) and withdrawn when it falls.
+APPROVED_SOURCES = ("sales_invoices", "contracts")
 # Tables whose changes made by the order import itself are not sent back.
-ECHO_SOURCES = ("contractors", "addresses", "credit_limits")
+ECHO_SOURCES = ("contractors", "addresses", "address_uses", "credit_limits", "reservations")
+
+ORDER_TEMPLATE_TYPES = ("ZS", "ZE")
+RESERVATION_TASK_TYPE = "ZASI"
 
 IMAGE_FIELDS = ("code", "flag", "amount", "ref_id", "label")
 
@@ -43,17 +71,22 @@ def _images_equal() -> Column:
     return F.expr(" AND ".join(f"(before.{f} <=> after.{f})" for f in IMAGE_FIELDS))
 
 
+def _image(field: str) -> Column:
+    """A field of the row as it is now, or as it was for a delete."""
+    return F.coalesce(F.col(f"after.{field}"), F.col(f"before.{field}"))
+
+
 def _feed() -> Column:
-    expr = None
+    expr = F.when(F.col("source") == "attachments",
+                  F.element_at(F.create_map(*[F.lit(x) for kv in ATTACHMENT_FEEDS.items() for x in kv]),
+                               _image("label")))
     for source, feed in FEED_OF_SOURCE.items():
-        expr = (F.when(F.col("source") == source, F.lit(feed)) if expr is None
-                else expr.when(F.col("source") == source, F.lit(feed)))
+        expr = expr.when(F.col("source") == source, F.lit(feed))
     return expr
 
 
 def _key() -> Column:
-    ref = F.coalesce(F.col("after.ref_id"), F.col("before.ref_id"))
-    return F.when(F.col("source").isin(*CHILD_SOURCES), ref).otherwise(F.col("row_id"))
+    return F.when(F.col("source").isin(*CHILD_SOURCES), _image("ref_id")).otherwise(F.col("row_id"))
 
 
 def _op() -> Column:
@@ -62,8 +95,10 @@ def _op() -> Column:
     was_t = F.coalesce(F.col("before.flag") == "T", F.lit(False))
     is_t = F.coalesce(F.col("after.flag") == "T", F.lit(False))
     entity_op = F.when(op == "I", INSERT).when(op == "U", UPDATE).when(op == "D", DELETE)
+    update_delete = F.when(op.isin("I", "U"), UPDATE).when(op == "D", DELETE)
+    update_only = F.when(op.isin("I", "U"), UPDATE)
     return (
-        F.when(src == "sales_invoices",
+        F.when(src.isin(*APPROVED_SOURCES),
                F.when(op == "D", DELETE)
                 .when(is_t & ~was_t, INSERT)
                 .when(was_t & ~is_t, DELETE))
@@ -73,9 +108,15 @@ def _op() -> Column:
         .when(src == "settlements",
               F.when((op == "U") & F.col("before.amount").isNotNull() & F.col("after.amount").isNotNull()
                      & (F.col("before.amount") != F.col("after.amount")), UPDATE))
+        .when(src == "stock_documents",
+              F.when(is_t & ~was_t & (F.col("after.code") == "WZ") & F.col("after.ref_id").isNotNull(), UPDATE))
         .when(unchanged_update, F.lit(None))
         .when(src.isin(*ENTITY_SOURCES), entity_op)
         .when(src.isin(*CHILD_SOURCES), F.lit(UPDATE))
+        .when(src == "order_templates", F.when(_image("code").isin(*ORDER_TEMPLATE_TYPES), update_only))
+        .when(src == "reservations", F.when(_image("code") == RESERVATION_TASK_TYPE, update_delete))
+        .when(src.isin(*UPDATE_DELETE_SOURCES), update_delete)
+        .when(src.isin(*UPDATE_ONLY_SOURCES), update_only)
     )
 
 
