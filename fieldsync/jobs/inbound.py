@@ -33,10 +33,13 @@ class Inbound:
     @cached_property
     def messages(self) -> DataFrame:
         """Every message parsed once and stored in the shared folder, so the
-        jobs below read typed rows instead of parsing bodies again."""
+        jobs below read typed rows instead of parsing bodies again.  The
+        table is partitioned by folder: each message type's reader lists and
+        reads only its own folder's files."""
         path = scratch_path(self.spark, "parsed-inbox")
-        parse_inbox(self.t.inbound_messages).write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        parsed = parse_inbox(self.t.inbound_messages)
+        parsed.write.mode("errorifexists").partitionBy("folder").parquet(path)
+        return self.spark.read.parquet(path).select(*parsed.columns)
 
     @cached_property
     def orders(self) -> DataFrame:
