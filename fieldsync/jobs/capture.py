@@ -160,3 +160,41 @@ SELECT feed, batch_no, log_id,
        'IN/' || replace(feed, '/', '-') || '_' || CAST(log_id AS VARCHAR) || '_20251231_235958.xml' AS file_name
 FROM r
 """
+
+
+def queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backlog of the pending queue per feed, for watching the exports.
+
+    Pending keys in all and by operation, the oldest pending change (its seq
+    and change time) and the number of export batches the keys need; stock
+    is batched by (item, warehouse) pair, so its batch count is left NULL.
+    The queue is aggregated per feed before the change time is looked up,
+    so the lookup joins one row per feed to the change feed.
+    """
+    t = Tables(spark, data_dir)
+    per_feed = capture.pending_queue(t.row_changes).groupBy("feed").agg(
+        F.count(F.lit(1)).cast("int").alias("pending"),
+        F.count(F.when(F.col("op") == "INSERT", 1)).cast("int").alias("inserts"),
+        F.count(F.when(F.col("op") == "UPDATE", 1)).cast("int").alias("updates"),
+        F.count(F.when(F.col("op") == "DELETE", 1)).cast("int").alias("deletes"),
+        F.min("first_seq").alias("oldest_seq"))
+    times = t.row_changes.select(F.col("seq").alias("oldest_seq"), F.col("ts").alias("oldest_change_at"))
+    batches = F.when(F.col("feed") != "WAREHOUSES",
+                     F.ceil(F.col("pending") / F.lit(EXPORT_BATCH_SIZE)).cast("int"))
+    return (per_feed.join(times, "oldest_seq", "left")
+            .select("feed", "pending", "inserts", "updates", "deletes", "oldest_seq", "oldest_change_at",
+                    batches.alias("batches")))
+
+
+QUEUE_BACKLOG_SQL = f"""
+WITH q AS ({PENDING_QUEUE_SQL}),
+f AS (SELECT feed, CAST(count(*) AS INTEGER) AS pending,
+             CAST(count(*) FILTER (WHERE op = 'INSERT') AS INTEGER) AS inserts,
+             CAST(count(*) FILTER (WHERE op = 'UPDATE') AS INTEGER) AS updates,
+             CAST(count(*) FILTER (WHERE op = 'DELETE') AS INTEGER) AS deletes,
+             min(first_seq) AS oldest_seq
+      FROM q GROUP BY feed)
+SELECT f.feed, f.pending, f.inserts, f.updates, f.deletes, f.oldest_seq, c.ts AS oldest_change_at,
+       CASE WHEN f.feed <> 'WAREHOUSES' THEN CAST(ceil(f.pending / {EXPORT_BATCH_SIZE}) AS INTEGER) END AS batches
+FROM f LEFT JOIN row_changes c ON c.seq = f.oldest_seq
+"""
