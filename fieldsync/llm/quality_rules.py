@@ -191,9 +191,10 @@ def learn_rules(statistics: DataFrame) -> list[Rule]:
     prune it. Rows that an accepted rule covers leave before the next one is
     grown. No labelled rows, or none that are poor, give no rules.
     """
-    rows = stored(statistics.where(~base_failed()).select(
-        "poor", *[F.col(f).cast("double").alias(f) for f in FEATURES],
-        (F.pmod(F.xxhash64("doc_id"), F.lit(3)) < 2).alias("grow")), "labelled-statistics")
+    # Stored before the checks filter it: a filter on statistics would run on every document, not on the sample.
+    rows = stored(statistics.select(
+        "poor", *[F.col(f).cast("double").alias(f) for f in FEATURES], base_failed().alias("failed"),
+        (F.pmod(F.xxhash64("doc_id"), F.lit(3)) < 2).alias("grow")), "labelled-statistics").where("not failed")
     steps = [(i + 1) / (CUT_POINTS + 1) for i in range(CUT_POINTS)]
     found = rows.agg(*[F.percentile_approx(f, steps, 10_000).alias(f) for f in FEATURES]).first()
     cuts = {f: _between(sorted(set(found[f] or []))) for f in FEATURES}

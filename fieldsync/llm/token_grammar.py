@@ -31,12 +31,12 @@ MAGIC = b"RPAIR1\0\0"
 ROUNDS = 6
 PAIRS_PER_ROUND = 2_048
 MIN_COUNT = 16
-_SLOTS = 20  # bits of the table that counts pairs roughly before they are counted exactly
+_SLOTS = 20  # bits of the table that counts pairs
 
 # Where byte-level vocabularies split text before merging; merges never cross these borders.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPLIT_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 
 
 class TextEncoder:
@@ -61,14 +61,24 @@ class TextEncoder:
         return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype=np.uint32)
 
 
-def _frequent_pairs(keys: np.ndarray) -> np.ndarray:
-    """The most frequent keys; rare ones are ruled out by a rough count first."""
+def _frequent_pairs(keys: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The most frequent pairs, the places where they stand, and which pair stands there.
+
+    Pairs are counted in a table without sorting. A slot of the table counts one
+    pair; another that falls into the same slot has its turn in a later round.
+    """
     slot = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)).astype(np.int32)
-    rough = np.bincount(slot, minlength=1 << _SLOTS)
-    limit = max(MIN_COUNT, np.partition(rough, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND])
-    found, counts = np.unique(keys[(rough >= limit)[slot]], return_counts=True)
-    order = np.argsort(-counts, kind="stable")[:PAIRS_PER_ROUND]
-    return np.sort(found[order[counts[order] >= MIN_COUNT]])
+    owner = np.zeros(1 << _SLOTS, dtype=np.uint64)
+    owner[slot] = keys
+    counted = np.flatnonzero((owner[slot] == keys) & inside)
+    slot = slot[counted]
+    counts = np.bincount(slot, minlength=1 << _SLOTS)
+    top = np.argpartition(counts, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND:]
+    top = np.sort(top[counts[top] >= MIN_COUNT])
+    number = np.full(1 << _SLOTS, -1, dtype=np.int32)
+    number[top] = np.arange(len(top))
+    rule = number[slot]
+    return owner[top], counted[rule >= 0], rule[rule >= 0]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
@@ -85,18 +95,9 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         if len(sequence) < 2:
             break
         keys = (sequence[:-1].astype(np.uint64) << np.uint64(32)) | sequence[1:]
-        inside = ~last[:-1]
-        pairs = _frequent_pairs(keys[inside]) if inside.any() else keys[:0]
+        pairs, at, rule = _frequent_pairs(keys, ~last[:-1])
         if not len(pairs):
             break
-        # Only places whose rough slot holds a pair are searched.
-        shift = np.uint64(64 - _SLOTS)
-        held = np.zeros(1 << _SLOTS, dtype=bool)
-        held[(pairs * np.uint64(0x9E3779B97F4A7C15)) >> shift] = True
-        at = np.flatnonzero(held[(keys * np.uint64(0x9E3779B97F4A7C15)) >> shift] & inside)
-        rule = np.minimum(np.searchsorted(pairs, keys[at]), len(pairs) - 1)
-        hit = pairs[rule] == keys[at]
-        at, rule = at[hit], rule[hit]
         new_run = np.concatenate([[True], np.diff(at) > 1])
         begin = np.maximum.accumulate(np.where(new_run, np.arange(len(at)), 0))
         chosen = (np.arange(len(at)) - begin) % 2 == 0
