@@ -149,11 +149,21 @@ def _labelled(rows: DataFrame, labels: DataFrame, column: str, name: str) -> Dat
     return rows.join(found, column, "left").withColumn(name, F.coalesce("_found", column)).drop("_found")
 
 
+def _open_members(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``component`` of the members of buckets that hold several components."""
+    members = _labelled(shared.select("bucket", "doc_id"), labels, "doc_id", "component")
+    several = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    return stored(members.join(several.where("lo <> hi").select("bucket"), "bucket", "left_semi")
+                  .select("doc_id", "component").distinct(), "open-members")
+
+
 def _rest_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of different components that can still be similar, found exactly.
 
-    Two sets with three quarters of their union in common share one of the
-    rarest quarter of each one's shingles. ``members`` has ``doc_id`` and ``component``.
+    Sort the shingles of every set from rare to usual. Two similar sets share one
+    among the first quarter of the larger set and the first seventh of the
+    smaller one, since few of its shingles can be missing from the other.
+    ``members`` has ``doc_id`` and ``component``.
     """
     def exploded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -163,16 +173,23 @@ def _rest_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     sets = stored(_word_hashes(texts.join(members, "doc_id"), "doc_id", "component").mapInPandas(
         exploded, "doc_id long, component long, n long, shingle long"), "open-sets")
-    usual = sets.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("component").alias("lo"),
-                                        F.max("component").alias("hi"))
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("texts", "shingle"))
-    rare = (sets.join(usual, "shingle").withColumn("rank", rank)
-            .where("lo <> hi").where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * SIMILAR / 100) + 1))
-    rare = stored(rare.select("doc_id", "component", "n", "shingle"), "rare-shingles")
-    other = rare.select(F.col("doc_id").alias("b"), F.col("component").alias("other"),
-                        F.col("n").alias("m"), "shingle")
-    return (rare.withColumnRenamed("doc_id", "a").join(other, "shingle")
-            .where("component < other").where(F.least("n", "m") * 100 >= F.greatest("n", "m") * SIMILAR)
+    # Shingles that stand in the same documents lead to the same pairs: one key serves them all.
+    usual = sets.groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min("component").alias("lo"), F.max("component").alias("hi"),
+        F.xxhash64(F.bit_xor(F.xxhash64("doc_id")), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")), F.count("*")).alias("key"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("texts", "key", "shingle"))
+
+    def first(share: int, of: int):  # shingles that are searched when at least this share must be common
+        return F.col("n") - F.expr(f"(n * {share} + {of - 1}) div {of}") + 1
+
+    rare = (sets.join(usual, "shingle").withColumn("rank", rank).where("lo <> hi")
+            .where(F.col("rank") <= first(SIMILAR, 100)).groupBy("doc_id", "component", "n", "key")
+            .agg((F.min("rank") <= first(2 * SIMILAR, 100 + SIMILAR)).alias("early")))
+    rare = stored(rare, "rare-shingles")
+    smaller = rare.where("early").select(F.col("doc_id").alias("b"), F.col("component").alias("other"),
+                                         F.col("n").alias("m"), "key")
+    return (rare.withColumnRenamed("doc_id", "a").join(smaller, "key")
+            .where("component <> other and (m < n or m = n and b < a)").where(F.col("m") * 100 >= F.col("n") * SIMILAR)
             .select("a", "b").distinct())
 
 
@@ -215,10 +232,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
         labels = components(links)
 
     # Members of one bucket that are still apart have only been compared with its leader.
-    members = _labelled(shared.select("bucket", "doc_id"), labels, "doc_id", "component")
-    open_buckets = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    rest = stored(members.join(open_buckets.where("lo <> hi"), "bucket", "left_semi")
-                  .select("doc_id", "component").distinct(), "open-members")
+    rest = _open_members(shared, labels)
     if not rest.isEmpty():
         more = _confirmed(_rest_pairs(rest, texts), texts)
         if not more.isEmpty():

@@ -25,7 +25,7 @@ from fieldsync.llm.common import file_store, stored
 from fieldsync.session import scratch_path
 
 END_ID = 0
-SHARD_IDS = 2_000_000
+SHARD_IDS = 1_000_000
 MAGIC = b"RPAIR1\0\0"
 
 ROUNDS = 6
@@ -36,7 +36,7 @@ _SLOTS = 20  # bits of the table that counts pairs
 # Where byte-level vocabularies split text before merging; merges never cross these borders.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPLIT_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
-REMEMBERED = 1_500_000
+REMEMBERED = 300_000
 
 
 class TextEncoder:
