@@ -8,6 +8,7 @@ expression.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -128,8 +129,8 @@ def labelled_statistics(documents: DataFrame, labels: DataFrame, limit: int = MA
 
 def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Condition, float] | None:
     """The threshold that separates poor rows best, by information gain over the rule so far."""
-    import math
-
+    if not any(cuts.values()):
+        return None
     binned = F.explode(F.array(*[F.struct(
         F.lit(name).alias("feature"),
         sum([(F.col(name) > F.lit(c)).cast("int") for c in points], F.lit(0)).alias("bin"))
