@@ -104,8 +104,16 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pairs whose full sets are similar enough."""
     for batch in batches:
         keep = []
+        held: dict[int, np.ndarray] = {}  # a leader stands in many pairs of a batch
+
+        def shingles(words: np.ndarray) -> np.ndarray:
+            key = hash(words.tobytes())
+            if key not in held:
+                held[key] = shingle_set(words)
+            return held[key]
+
         for left, right in zip(batch["left_words"], batch["right_words"]):
-            a, b = shingle_set(left), shingle_set(right)
+            a, b = shingles(left), shingles(right)
             both = len(a) + len(b) - len(np.union1d(a, b))
             keep.append(both > 0 and 100 * both >= SIMILAR * (len(a) + len(b) - both))
         yield batch.loc[keep, ["a", "b"]]
