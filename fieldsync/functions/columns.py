@@ -53,7 +53,9 @@ def parse_money(text) -> Column:
     zero; anything unreadable is NULL (see :func:`money_is_valid`).
     """
     t = F.replace(F.trim(_col(text)), F.lit(","), F.lit("."))
-    value = F.round(t.try_cast("decimal(30,10)"), 2).try_cast("decimal(10,2)")
+    # The third decimal alone decides the rounding, however many follow.
+    start = F.regexp_extract(t, r"^[^.]*(\.[0-9]{0,3})?", 0)
+    value = F.round(start.try_cast("decimal(30,3)"), 2).try_cast("decimal(10,2)")
     return F.when(money_is_valid(text), value)
 
 

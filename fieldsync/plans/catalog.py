@@ -27,7 +27,7 @@ def check_rules(rules: list[str], items: DataFrame) -> dict[str, str | None]:
             items.where(F.expr(rule)).limit(0).schema  # analysed only, no job runs
             errors[rule] = None
         except Exception as exc:  # any analysis or parse failure makes the rule invalid
-            errors[rule] = str(exc).splitlines()[0][:200]
+            errors[rule] = str(exc)
     return errors
 
 

@@ -236,9 +236,9 @@ def identities(reps: DataFrame, suffix: str = "EXAMPLE", domain: str = "EXAMPLE.
     })
 
 
-def _prefixes(col: str, max_len: int = 64):
+def _prefixes(col: str):
     """All leading substrings of a short text, for prefix matching by equi-join."""
-    return F.explode(F.transform(F.sequence(F.lit(1), F.least(F.length(col), F.lit(max_len))),
+    return F.explode(F.transform(F.sequence(F.lit(1), F.length(col)),
                                  lambda n: F.substring(F.col(col), 1, n)))
 
 

@@ -130,20 +130,22 @@ def money_values(items: DataFrame) -> DataFrame:
 
 def price_orders(headers: DataFrame, items: DataFrame) -> DataFrame:
     """Order value V, base value B, header discount V*pct/100 and effective
-    percent pct*V/B (0 when B is 0), the last two rounded to 4 places."""
+    percent pct*V/B (0 when B is 0), the last two rounded to 4 places.
+
+    An order too large for these two to be exact has NULL there."""
     sums = items.groupBy("msg_id").agg(
         F.sum(F.col("unit_price") * F.col("quantity")).alias("_v"),
         F.sum(F.col("base_price") * F.col("quantity")).alias("_b"))
     j = headers.select("msg_id", "order_discount").join(sums, "msg_id", "left")
-    v = F.coalesce(F.col("_v"), F.lit(0)).cast("decimal(20,6)")
-    b = F.coalesce(F.col("_b"), F.lit(0)).cast("decimal(20,6)")
+    whole_v, whole_b = F.coalesce(F.col("_v"), F.lit(0)), F.coalesce(F.col("_b"), F.lit(0))
+    v, b = whole_v.try_cast("decimal(20,6)"), whole_b.try_cast("decimal(20,6)")
     pct = F.coalesce(F.col("order_discount"), F.lit(0).cast("decimal(10,2)"))
-    num = (pct * v).cast("decimal(22,8)")
+    num = (pct * v).try_cast("decimal(22,8)")
     eff = F.when(b == 0, F.lit(0)).otherwise(F.round(num / b, 4))
     return j.select(
         "msg_id",
-        v.cast("decimal(38,4)").alias("order_value"),
-        b.cast("decimal(38,4)").alias("base_value"),
+        whole_v.try_cast("decimal(38,4)").alias("order_value"),
+        whole_b.try_cast("decimal(38,4)").alias("base_value"),
         F.round(pct * v / F.lit(100), 4).cast("decimal(38,4)").alias("discount_value"),
         eff.cast("decimal(38,4)").alias("effective_pct"))
 
@@ -239,21 +241,21 @@ def finalise_lines(headers: DataFrame, items: DataFrame, commodities: DataFrame)
     codes = commodities.select(F.col("index_code").alias("seller_item_id")).distinct()
     lines = (items.where(F.col("unit_price").isNotNull() & F.col("quantity").isNotNull())
              .join(codes, "seller_item_id", "left_semi")
-             .withColumn("line_value", F.round(F.col("unit_price") * F.col("quantity"), 2).cast("decimal(20,2)")))
+             .withColumn("line_value", F.round(F.col("unit_price") * F.col("quantity"), 2).try_cast("decimal(20,2)")))
     order = Window.partitionBy("msg_id")
     pct = F.coalesce(F.col("order_discount"), F.lit(0).cast("decimal(10,2)"))
     j = (lines.join(headers.select("msg_id", "order_discount"), "msg_id")
-         .withColumn("_s", F.sum("line_value").over(order).cast("decimal(20,2)"))
+         .withColumn("_s", F.sum("line_value").over(order).try_cast("decimal(20,2)"))
          .withColumn("_last", F.max("pos").over(order))
-         .withColumn("_d", F.round(F.col("_s") * pct / F.lit(100), 2).cast("decimal(16,2)")))
-    share = F.round(F.col("_d").cast("decimal(14,2)") * F.col("line_value").cast("decimal(14,2)")
-                    / F.col("_s").cast("decimal(16,2)"), 2)
-    j = j.withColumn("_share", F.when(F.col("_s") == 0, F.lit(0)).otherwise(share).cast("decimal(20,2)"))
+         .withColumn("_d", F.round(F.col("_s") * pct / F.lit(100), 2).try_cast("decimal(16,2)")))
+    share = F.round(F.col("_d").try_cast("decimal(14,2)") * F.col("line_value").try_cast("decimal(14,2)")
+                    / F.col("_s").try_cast("decimal(16,2)"), 2)
+    j = j.withColumn("_share", F.when(F.col("_s") == 0, F.lit(0)).otherwise(share).try_cast("decimal(20,2)"))
     others = F.sum(F.when(F.col("pos") != F.col("_last"), F.col("_share")).otherwise(0)).over(order)
     last_share = F.when(F.col("_s") == 0, F.lit(0)).otherwise(F.col("_d") - others)
     return j.select("msg_id", "pos", "line_value",
                     F.when(F.col("pos") == F.col("_last"), last_share).otherwise(F.col("_share"))
-                    .cast("decimal(20,2)").alias("discount_share"))
+                    .try_cast("decimal(20,2)").alias("discount_share"))
 
 
 def cancel_orders(cancellations: DataFrame, orders: DataFrame) -> DataFrame:
@@ -395,9 +397,11 @@ NEW_SYMBOL_PREFIX = "NKKX"
 
 def import_new_customers(fields: DataFrame, contractors: DataFrame, sales_reps: DataFrame) -> DataFrame:
     """New customers with symbols ``NKKX<n>`` numbered on from the highest
-    such symbol in use, in message order, and the rep's district."""
+    such symbol in use, in message order, and the rep's district.
+
+    A symbol in use whose number has more than 38 digits is passed over."""
     used = (contractors.where(F.col("symbol").rlike(f"^{NEW_SYMBOL_PREFIX}[0-9]+$"))
-            .agg(F.max(F.substring("symbol", len(NEW_SYMBOL_PREFIX) + 1, 64).cast("decimal(38,0)")).alias("_used")))
+            .agg(F.max(F.substr("symbol", F.lit(len(NEW_SYMBOL_PREFIX) + 1)).try_cast("decimal(38,0)")).alias("_used")))
     reps = (sales_reps.groupBy(F.col("code").alias("rep_code"))
             .agg(F.countDistinct("district").alias("_nd"), F.first("district", ignorenulls=True).alias("_d"),
                  F.count(F.lit(1)).alias("_n"), F.count("district").alias("_nn")))

@@ -37,12 +37,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  When the setting is absent (a
-    local session) a fresh folder under the system temporary directory is
-    created and registered, so later calls in the session agree.
+    It is read from ``spark.checkpoint.dir``.  When the setting is absent in a
+    local session, a fresh folder under the system temporary directory is
+    created and registered, so later calls in the session agree.  On a cluster
+    the executors would not share such a folder, so the setting is required.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = os.environ.get("TMPDIR", "/tmp")
         current = os.path.join(base, f"fieldsync-{uuid.uuid4().hex[:12]}")
         os.makedirs(current, exist_ok=True)
