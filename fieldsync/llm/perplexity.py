@@ -10,14 +10,15 @@ loads it as one table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
+from pyarrow.dataset import dataset, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsync.llm.common import file_store, stored
+from fieldsync.llm.common import file_store, small_side, stored
 from fieldsync.session import scratch_path
 
 ORDER = 4
@@ -98,20 +99,34 @@ def build_model(texts: DataFrame) -> str:
     return path
 
 
+@lru_cache(maxsize=1)
 def load_model(path: str) -> np.ndarray:
-    """Negative log probability of the last character of every sequence of four."""
+    """Negative log probability of the last character of every sequence of four.
+
+    A worker loads the table once, in blocks, and keeps it for its later tasks.
+    """
     store, name = file_store(path)
-    rows = pq.read_table(name, filesystem=store).to_pandas()
-    chance = np.full(1, 1 / (1 << BITS))
+    rows = dataset(name, filesystem=store, format="parquet")
+
+    def put(into: np.ndarray, size: int, column: str) -> None:
+        wanted = (field("size") == size) & field(column).is_valid()
+        for block in rows.to_batches(columns=["gram", column], filter=wanted, batch_readahead=1, fragment_readahead=1):
+            into[block["gram"].to_numpy()] += block[column].to_numpy().astype(np.float32)
+
+    classes = 1 << BITS
+    chance = np.full(1, 1 / classes, dtype=np.float32)
     for size in range(1, ORDER + 1):
-        mine = rows[rows["size"] == size]
-        seen, contexts = mine[mine["share"].notna()], mine[mine["weight"].notna()]
-        weight = np.ones(1 << (BITS * (size - 1)))
-        weight[contexts["gram"].to_numpy()] = contexts["weight"].to_numpy()
-        lower = np.tile(chance, 1 << BITS) if size > 1 else np.repeat(chance, 1 << BITS)
-        chance = np.repeat(weight, 1 << BITS) * lower
-        chance[seen["gram"].to_numpy()] += seen["share"].to_numpy()
-    return -np.log(np.maximum(chance, 1e-12)).astype(np.float32)
+        weight = np.zeros(classes ** (size - 1), dtype=np.float32)
+        put(weight, size, "weight")
+        weight[weight == 0] = 1  # a context never seen leaves all to the shorter one
+        if size == 1:
+            chance = np.repeat(weight * chance, classes)
+        else:  # first character, those between, last character
+            chance = (weight.reshape(classes, -1, 1) * chance.reshape(1, -1, classes)).ravel()
+        put(chance, size, "share")
+    np.maximum(chance, 1e-12, out=chance)
+    np.log(chance, out=chance)
+    return np.negative(chance, out=chance)
 
 
 def score_perplexity(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -137,7 +152,8 @@ def score_perplexity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     good = scored.join(trusted, "doc_id", "left_semi")
     limit = (F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN)
     overall = good.agg(limit).first()[0] or float("inf")
-    limits = good.groupBy("lang").agg(limit.alias("limit"))
-    return scored.join(limits, "lang", "left").select(
+    limits = stored(good.groupBy("lang").agg(limit.alias("limit")), "perplexity-limits")
+    # Documents stay where they are: half of them may be in one language.
+    return scored.join(small_side(limits, limits.count(), 64), "lang", "left").select(
         "doc_id", "lang", "perplexity", F.coalesce("limit", F.lit(overall)).alias("limit"),
         F.coalesce(F.col("perplexity") <= F.coalesce("limit", F.lit(overall)), F.lit(False)).alias("kept"))
