@@ -18,6 +18,8 @@ SPACE_GAP = r"[\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # Tables up to this size may be sent whole to every executor.
 BROADCAST_BYTES = 32 * 1024 * 1024
+# Beyond so many files, tasks read several each.
+MAX_FILE_TASKS = 50_000
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -77,6 +79,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal a stored list of files over the cluster, one file to a task.
+
+    The number is given because Spark otherwise joins rows as small as file
+    names into a single task, whatever the files hold.
+    """
+    return files.repartition(min(max(files.count(), 1), MAX_FILE_TASKS))
+
+
 def file_store(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind a folder's address, for tasks that write or read files themselves."""
     if uri.startswith("file:"):

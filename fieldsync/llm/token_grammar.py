@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fieldsync.llm.common import file_store, stored
+from fieldsync.llm.common import file_store, spread_files, stored
 from fieldsync.session import scratch_path
 
 END_ID = 0
@@ -237,7 +237,7 @@ def read_shards(shards: DataFrame) -> DataFrame:
                     start += len(ids)
                 yield pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return placed.repartition("path").mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return spread_files(placed).mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def encode_documents(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsync.llm.common import file_store, small_side, stored
+from fieldsync.llm.common import file_store, small_side, spread_files, stored
 from fieldsync.session import scratch_path
 
 FILE_BYTES = 64 * 1024 * 1024  # payload per archive file, before compression
@@ -161,7 +161,7 @@ def read_archives(files: DataFrame, with_payload: bool = True) -> DataFrame:
                             rows, held = [], 0
                 yield pd.DataFrame(rows, columns=names).astype({"payload_bytes": "Int64"})
 
-    return files.repartition(F.col("path")).mapInPandas(read, RECORD)
+    return spread_files(files).mapInPandas(read, RECORD)
 
 
 def assemble(records: DataFrame) -> DataFrame:
