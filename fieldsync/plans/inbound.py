@@ -210,9 +210,12 @@ def upsert_orders(headers: DataFrame, existing: DataFrame | None = None) -> Data
         new_keys.select(*key, "first.msg_id", "first.received_at", "first.pattern", "first.year"),
         ["pattern", "year"], [F.col("received_at"), F.col("msg_id")], hour_bucket("received_at"), "n")
     if existing is not None:
-        used = (existing.select(F.split("symbol", "/").alias("p"))
-                .select(F.col("p")[0].alias("pattern"), F.col("p")[1].cast("int").alias("year"),
-                        F.col("p")[2].cast("long").alias("n"))
+        # the pattern itself may hold "/", so year and number are read from the end
+        used = (existing.select(
+                    F.substring_index("symbol", "/", -2).alias("tail"), "symbol")
+                .select(F.expr("left(symbol, length(symbol) - length(tail) - 1)").alias("pattern"),
+                        F.substring_index("tail", "/", 1).cast("int").alias("year"),
+                        F.substring_index("tail", "/", -1).cast("long").alias("n"))
                 .groupBy("pattern", "year").agg(F.max("n").alias("_used")))
         ranked = ranked.join(used, ["pattern", "year"], "left") \
             .withColumn("n", F.col("n") + F.coalesce(F.col("_used"), F.lit(0)))

@@ -240,7 +240,8 @@ def export_feeds_stream(spark: SparkSession, changes_path: str, tables, state_di
             order = "_order" if "_order" in rows.columns else "id"
             docs = export.documents(rows.drop("key"), "batch_no", order, root, row_tag)
             try:
-                export.write_documents(docs, os.path.join(state_dir, "files", feed, f"batch_id={batch_id}"))
+                export.write_documents(docs, os.path.join(state_dir, "files", feed, f"batch_id={batch_id}"),
+                                       replay=True)
                 written = True
             except Exception:  # logged as ERROR; the keys stay pending
                 written = False

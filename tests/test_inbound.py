@@ -142,6 +142,20 @@ def test_order_symbols_and_versions(spark):
     assert {r.symbol for r in nxt.where("order_number = 'N9'").collect()} == {"ZS/2025/3"}
 
 
+def test_order_numbering_continues_for_a_pattern_with_slashes(spark):
+    def order(i, number):
+        body = order_xml(number, "K1", [("A", "1", "1", "1")], pattern="Z/S")
+        return inbound.order_headers(inbound.order_messages(messages(spark, [(i, "OUT/orders", f"{i}.xml", body)])))
+
+    first = inbound.upsert_orders(order(1, "N1"))
+    second = inbound.upsert_orders(order(2, "N2"), first)
+    assert rows_of(second) == {"N1": "Z/S/2025/1", "N2": "Z/S/2025/2"}
+
+
+def rows_of(orders):
+    return {r.order_number: r.symbol for r in orders.collect()}
+
+
 def test_receipts_duplicates_and_cash_reports(spark):
     reps = spark.createDataFrame([(1, "KASA-1"), (2, "KASA-1")], "id long, cash_register string")
     contractors = spark.createDataFrame([("K1",)], "symbol string")

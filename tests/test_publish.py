@@ -80,3 +80,11 @@ def test_written_files_one_per_batch(spark):
     for p in parts:
         files = [f for f in os.listdir(os.path.join(out, p)) if f.startswith("part-")]
         assert len(files) == 1
+
+
+def test_a_struct_without_values_gives_no_element(spark):
+    rows = spark.createDataFrame([(1, ("Lublin", None)), (2, (None, "")), (3, None)],
+                                 "id long, address struct<city:string, street:string>")
+    got = {r.id: r.x for r in rows.select("id", export.render_rows(rows, "CUSTOMER").alias("x")).collect()}
+    assert "<CITY>Lublin</CITY>" in got[1]
+    assert "ADDRESS" not in got[2] + got[3]

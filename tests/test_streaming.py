@@ -111,3 +111,33 @@ def test_inbox_lands_each_file_once(spark, small_dir):
     log = streaming.ingest_inbox_stream(spark, inbox, state, files_per_trigger=1)
     assert log.count() == log.select("msg_id").distinct().count() == \
         msgs.where(F.col("file_name").contains(".xml")).count()
+
+
+def test_export_stream_resumes_after_a_stop_behind_the_written_documents(spark, small_dir, monkeypatch):
+    work = tempfile.mkdtemp(prefix="fieldsync-test-")
+    t = Tables(spark, small_dir)
+    prepared = split_table(spark, t.row_changes, "seq", 2, os.path.join(work, "prepared"))
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    land(prepared, inbox, 2)
+    write = streaming.write_batch
+
+    def stop(df, state_dir, table, batch_id):
+        if table == "exported":
+            raise RuntimeError("stopped for the test")
+        write(df, state_dir, table, batch_id)
+
+    def outcome(state):
+        log = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(state, "log"))
+        texts = spark.read.option("recursiveFileLookup", "true").text(os.path.join(state, "files"))
+        return rows(log, "run", "feed", "batch_no", "rows", "status"), rows(texts, "value")
+
+    stopped, whole = os.path.join(work, "stopped"), os.path.join(work, "whole")
+    monkeypatch.setattr(streaming, "write_batch", stop)
+    with pytest.raises(Exception, match="stopped for the test"):
+        streaming.export_feeds_stream(spark, inbox, t, stopped, files_per_trigger=1)
+    monkeypatch.setattr(streaming, "write_batch", write)
+    resumed = streaming.export_feeds_stream(spark, inbox, t, stopped, files_per_trigger=1)
+    expected = streaming.export_feeds_stream(spark, inbox, t, whole, files_per_trigger=1)
+    assert rows(resumed, "feed", "key", "last_seq") == rows(expected, "feed", "key", "last_seq")
+    assert outcome(stopped) == outcome(whole)
