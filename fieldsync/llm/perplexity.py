@@ -3,7 +3,7 @@
 The model counts character sequences of trusted text. Tasks count their own rows
 first, and the counts meet in joins sharded by sequence and context. Characters
 fall into 64 classes, so four of them make at most 16.7 million sequences: the
-finished model has that bound whatever the size of the corpus, and every task
+finished model has that bound whatever the size of the corpus, and every worker
 loads it as one table.
 """
 
