@@ -31,42 +31,42 @@ def check_rules(rules: list[str], items: DataFrame) -> dict[str, str | None]:
     return errors
 
 
-def rule_members(components: DataFrame, items: DataFrame, id_col: str = "id") -> tuple[DataFrame, DataFrame]:
-    """Item ids selected by each dynamic component's rule.
-
-    ``components``: id, rule (NULL: selects nothing).  Returns
-    ``(members, invalid)``: members ``(component_id, item_id)``, and invalid
-    rules ``(component_id, rule, error)``.  The distinct rule texts are read
-    on the driver: they are configuration, bounded by the number of
-    components, never item data.
+def rule_members(components: DataFrame, items: DataFrame,
+                 id_col: str = "id") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Item ids selected by each distinct rule, and the components that use it.
+
+    ``components``: id, rule (NULL: selects nothing).  Returns ``(members,
+    uses, invalid)``: members ``(rule_id, item_id)``, uses ``(component_id,
+    rule_id)`` and invalid rules ``(component_id, rule, error)``.  An item
+    stands once for each rule that selects it, however many kits share the
+    rule.  The distinct rule texts are read on the driver: they are
+    configuration, never item data.
     """
-    texts = [r[0] for r in components.where(F.col("rule").isNotNull()).select("rule").distinct().collect()]
+    texts = sorted(r[0] for r in components.where(F.col("rule").isNotNull()).select("rule").distinct().collect())
     errors = check_rules(texts, items)
     valid = [t for t in texts if errors[t] is None]
     spark = items.sparkSession
-    rule_ids = spark.createDataFrame([(i, t) for i, t in enumerate(valid)], "rule_no int, rule string")
+    rule_ids = spark.createDataFrame([(i, t) for i, t in enumerate(valid)], "rule_id int, rule string")
     if valid:
         hits = F.array_compact(F.array(*[F.when(F.expr(t), F.lit(i)) for i, t in enumerate(valid)]))
-        matched = items.select(F.col(id_col).alias("item_id"), F.explode(hits).alias("rule_no"))
+        members = items.select(F.explode(hits).alias("rule_id"), F.col(id_col).alias("item_id"))
     else:
-        matched = spark.createDataFrame([], "item_id long, rule_no int")
-    components = components.select("id", "rule")
-    members = (components.join(F.broadcast(rule_ids), "rule")
-               .join(matched, "rule_no")
-               .select(F.col("id").alias("component_id"), "item_id"))
+        members = spark.createDataFrame([], "rule_id int, item_id long")
+    components = components.select(F.col("id").alias("component_id"), "rule")
+    uses = components.join(F.broadcast(rule_ids), "rule").select("component_id", "rule_id")
     bad = spark.createDataFrame([(t, e) for t, e in errors.items() if e is not None], "rule string, error string")
-    invalid = components.join(F.broadcast(bad), "rule").select(F.col("id").alias("component_id"), "rule", "error")
-    return members, invalid
+    invalid = components.join(F.broadcast(bad), "rule").select("component_id", "rule", "error")
+    return members, uses, invalid
 
 
 def kits_feed(kits: DataFrame, components: DataFrame, items: DataFrame, stock: DataFrame,
-              members: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+              members: DataFrame, uses: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Kits with available stock, prices and nested components.
 
     ``kits``: id, index_code, name, price_before, price_after, valid_to.
     ``components``: id, kit_id, item_id, quantity, is_bonus, is_dynamic, rule.
     ``items``: id, index_code, contract_flag.  ``stock``: item_id, available.
-    ``members``: output of :func:`rule_members`.  ``contract_payment`` is
+    ``members`` and ``uses``: output of :func:`rule_members`.  ``contract_payment`` is
     N when the component item's flag is T, else Y.
 
     A kit holds a handful of components, so they are nested.  A dynamic
@@ -76,7 +76,8 @@ def kits_feed(kits: DataFrame, components: DataFrame, items: DataFrame, stock: D
     """
     k = kits if keys is None else kits.join(keys.select(F.col("key").alias("id")), "id", "left_semi")
     k = k.join(stock.select(F.col("item_id").alias("id"), "available"), "id", "left")
-    counts = members.groupBy("component_id").agg(F.count(F.lit(1)).alias("_members"))
+    selected = members.groupBy("rule_id").agg(F.count(F.lit(1)).alias("_members"))
+    counts = uses.join(selected, "rule_id")
     comp = (components.join(items.select(F.col("id").alias("item_id"), F.col("index_code").alias("item_index"),
                                          "contract_flag"), "item_id", "left")
             .join(counts, components["id"] == counts["component_id"], "left"))

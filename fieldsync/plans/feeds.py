@@ -191,6 +191,16 @@ def groups_below(contractor_groups: DataFrame, root: int = 63) -> DataFrame:
             .select(F.col("node").alias("group_id"), "level", "name"))
 
 
+def rep_of_group(contractor_groups: DataFrame, sales_reps: DataFrame, district_root: int = 63) -> DataFrame:
+    """``(group_id, rep_code)``: the district's representative (largest active
+    code) of every customer group strictly below ``district_root``."""
+    districts = (groups_below(contractor_groups, district_root).where(F.col("level") >= 2)
+                 .select("group_id", F.substring("name", 1, 3).alias("district")))
+    reps = (sales_reps.where(F.col("is_active") == "T").groupBy("district")
+            .agg(F.max("code").alias("rep_code")))
+    return districts.join(reps, "district").select("group_id", "rep_code")
+
+
 def feed_contractors(contractors: DataFrame, contractor_groups: DataFrame, sales_reps: DataFrame,
                      keys: DataFrame | None = None, district_root: int = 63) -> DataFrame:
     """Customers whose id or payer is dirty, with terms inherited from the
@@ -207,13 +217,8 @@ def feed_contractors(contractors: DataFrame, contractor_groups: DataFrame, sales
                                F.col("credit_limit").alias("p_limit"),
                                F.col("receiver_group").alias("p_rgroup"),
                                F.col("payment_method").alias("p_method"))
-    districts = (groups_below(contractor_groups, district_root).where(F.col("level") >= 2)
-                 .select("group_id", F.substring("name", 1, 3).alias("district")))
-    reps = (sales_reps.where(F.col("is_active") == "T").groupBy("district")
-            .agg(F.max("code").alias("rep_code")))
-    rep_of_group = districts.join(reps, "district").select("group_id", "rep_code")
     j = (rows.join(payer, rows["payer_id"] == payer["_pid"], "left")
-         .join(F.broadcast(rep_of_group), "group_id", "left"))
+         .join(F.broadcast(rep_of_group(contractor_groups, sales_reps, district_root)), "group_id", "left"))
     return j.select(
         "id", "symbol", "name", "tin", "payer_id",
         F.col("p_blocked").alias("is_blocked"),

@@ -7,8 +7,9 @@ such as ``007`` keep their zeros and a bad number fails one field, not the
 message.
 
 ``from_xml`` accepts any root element and ignores text after the first
-element, so the root is taken from the text itself and a document must end
-with its root's closing tag to count as well formed.
+element.  The reader is therefore given the text between the document's first
+tag and its last closing tag inside a root of our own: a second root or text
+between two roots then breaks the nesting and is reported.
 """
 
 from __future__ import annotations
@@ -24,8 +25,16 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# Name of the first element after an optional byte-order mark and declaration.
-_ROOT_PATTERN = r"^\x{FEFF}?\s*(?:<\?xml[^>]*\?>)?\s*<([A-Za-z_][A-Za-z0-9_.:\-]*)"
+# What may stand around the root element: white space, comments, instructions.
+_AROUND = r"(?:\s++|<!--(?:(?!--).)*+-->|<\?(?![xX][mM][lL]\s)(?:(?!\?>).)*+\?>)*+"
+# Byte-order mark, declaration and document type; entities that a document type defines are not known later.
+_PROLOG = (r"(?s)^\x{FEFF}?(?:<\?xml\s(?:(?!\?>).)*+\?>)?" + _AROUND
+           + r"(?:<!DOCTYPE[^\[>]*+(?:\[[^\]]*+\]\s*)?>)?" + _AROUND)
+_NAME = r"<([\p{L}_][\p{L}\p{N}_.:\-]*+)"
+_ATTRIBUTES = r"(?:\s++[^\s=<>/]++\s*+=\s*+(?:\"[^\"<]*+\"|'[^'<]*+'))*+\s*+"
+# Group 2 runs from behind the root's name to its closing tag.
+_DOCUMENT = _PROLOG + _NAME + "(" + _ATTRIBUTES + r">.*)</\1\s*+>" + _AROUND + "$"
+_EMPTY_DOCUMENT = _PROLOG + _NAME + _ATTRIBUTES + "/>" + _AROUND + "$"
 
 ORDER_SCHEMA = """
 OrderHeader STRUCT<OrderNumber: STRING, OrderPattern: STRING, OrderType: STRING,
@@ -77,26 +86,26 @@ TYPE_OF_FOLDER = {
 
 def root_name(body: Column) -> Column:
     """Name of the document's first element, NULL when there is none."""
-    name = F.regexp_extract(body, _ROOT_PATTERN, 1)
+    name = F.regexp_extract(body, _PROLOG + _NAME, 1)
     return F.when(name != "", name)
 
 
-def _closes_root(body: Column, root: Column) -> Column:
-    tail = F.rtrim(F.regexp_replace(body, r"\s+$", ""))
-    self_closing = body.rlike(r"^\x{FEFF}?\s*(?:<\?xml[^>]*\?>)?\s*<[^>]*/>\s*$")
-    return tail.endswith(F.concat(F.lit("</"), root, F.lit(">"))) | self_closing
+def single_root(body: Column) -> Column:
+    """The document under the root ``message``, which only parses if the
+    document has one root; NULL when no root element spans the whole text."""
+    inside = F.nullif(F.regexp_extract(body, _DOCUMENT, 2), F.lit(""))
+    return F.coalesce(F.concat(F.lit("<message"), inside, F.lit("</message>")),
+                      F.when(body.rlike(_EMPTY_DOCUMENT), F.lit("<message/>")))
 
 
 def with_xml(messages: DataFrame, schema: str, alias: str = "x") -> DataFrame:
     """Parse ``body`` with ``schema`` into struct ``alias`` and add ``root``
-    and ``well_formed`` (parses, one root element, nothing after it)."""
-    parsed = messages.withColumn(alias, F.from_xml(F.col("body"), schema, XML_OPTIONS))
-    root = root_name(F.col("body"))
-    ok = (F.coalesce(F.length("body"), F.lit(0)) > 0) & F.col(f"{alias}._corrupt_record").isNull() \
-        & root.isNotNull()
-    ok = ok & _closes_root(F.col("body"), root)
-    return (parsed.withColumn("well_formed", F.coalesce(ok, F.lit(False)))
-            .withColumn("root", F.when(F.col("well_formed"), root)))
+    and ``well_formed`` (the whole text is one XML document)."""
+    parsed = (messages.withColumn("_document", single_root(F.col("body")))
+              .withColumn(alias, F.from_xml(F.col("_document"), schema, XML_OPTIONS)))
+    ok = F.col("_document").isNotNull() & F.col(f"{alias}._corrupt_record").isNull()
+    return (parsed.withColumn("well_formed", ok)
+            .withColumn("root", F.when(ok, root_name(F.col("body")))).drop("_document"))
 
 
 def classify(messages: DataFrame) -> DataFrame:
@@ -138,22 +147,20 @@ def parse_inbox(messages: DataFrame) -> DataFrame:
     known = list(TYPE_OF_FOLDER)
 
     def parsed(schema: str, folders: list[str]) -> Column:
-        return F.when(folder.isin(*folders), F.from_xml(F.col("body"), schema, XML_OPTIONS))
+        return F.when(folder.isin(*folders), F.from_xml(F.col("_document"), schema, XML_OPTIONS))
 
-    df = messages.withColumns({
+    df = messages.withColumn("_document", single_root(F.col("body"))).withColumns({
         "order_x": parsed(ORDER_SCHEMA, ["OUT/orders", "OUT/canceled_reservations"]),
         "receipt_x": parsed(RECEIPT_SCHEMA, ["OUT/new_kp"]),
         "customer_x": parsed(CUSTOMER_SCHEMA, ["OUT/new_customer"]),
         "_probe": F.when(~folder.isin(*known) | folder.isNull(),
-                         F.from_xml(F.col("body"), "_corrupt_record STRING", XML_OPTIONS)),
+                         F.from_xml(F.col("_document"), "_corrupt_record STRING", XML_OPTIONS)),
     })
     corrupt = F.coalesce(F.col("order_x._corrupt_record"), F.col("receipt_x._corrupt_record"),
                          F.col("customer_x._corrupt_record"), F.col("_probe._corrupt_record"))
-    root = root_name(F.col("body"))
-    ok = (F.coalesce(F.length("body"), F.lit(0)) > 0) & corrupt.isNull() & root.isNotNull() \
-        & _closes_root(F.col("body"), root)
-    return (df.withColumn("well_formed", F.coalesce(ok, F.lit(False)))
-            .withColumn("root", F.when(F.col("well_formed"), root)).drop("_probe"))
+    ok = F.col("_document").isNotNull() & corrupt.isNull()
+    return (df.withColumn("well_formed", ok).withColumn("root", F.when(ok, root_name(F.col("body"))))
+            .drop("_probe", "_document"))
 
 
 def typed(parsed: DataFrame, folder: str, root: str, column: str) -> DataFrame:

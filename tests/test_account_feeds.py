@@ -94,8 +94,9 @@ def test_rule_members_match_brute_force(spark):
     comps = spark.createDataFrame([(1, "brand = 'B1'"), (2, "size BETWEEN 2 AND 3 AND brand <> 'B0'"),
                                    (3, "no_such_column > 1"), (4, None), (5, "brand = 'B1'")],
                                   "id long, rule string")
-    members, invalid = catalog.rule_members(comps, items)
-    got = sorted(tuple(r) for r in members.collect())
+    members, uses, invalid = catalog.rule_members(comps, items)
+    assert members.count() == 20 + 12  # components that share a rule share its members
+    got = sorted(tuple(r) for r in uses.join(members, "rule_id").select("component_id", "item_id").collect())
     expected = sorted([(1, i) for i in range(60) if i % 3 == 1] + [(5, i) for i in range(60) if i % 3 == 1]
                       + [(2, i) for i in range(60) if 2 <= i % 7 <= 3 and i % 3 != 0])
     assert got == expected
@@ -150,8 +151,8 @@ def test_kits_feed_counts_rule_items_and_keeps_static_components(spark):
     items = spark.createDataFrame([(5, "I-5", "T", 1), (6, "I-6", None, 2), (7, "I-7", "N", 3)],
                                   "id long, index_code string, contract_flag string, size int")
     stock = spark.createDataFrame([(1, Decimal(3))], "item_id long, available decimal(18,4)")
-    members, _ = catalog.rule_members(components.where("is_dynamic = 'T'"), items)
-    out = {r.id: r for r in catalog.kits_feed(kits, components, items, stock, members).collect()}
+    members, uses, _ = catalog.rule_members(components.where("is_dynamic = 'T'"), items)
+    out = {r.id: r for r in catalog.kits_feed(kits, components, items, stock, members, uses).collect()}
     assert out[2].components == [] and out[2].available is None
     comps = {c.kind + str(c.rule_items): c for c in out[1].components}
     assert set(comps) == {"STATICNone", "DYNAMIC2", "DYNAMIC0"}

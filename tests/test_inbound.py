@@ -85,6 +85,16 @@ def test_root_and_well_formedness(spark):
                    6: (True, "CustomerData", "CUSTOMER_DATA"), 7: (False, None, None)}
 
 
+def test_a_message_is_one_whole_document(spark):
+    good = ["<Order><X>1</X></Order >\r\n", "<!-- a --><Order><X>1</X></Order>", "<Order><X>1</X></Order><!-- </Order> -->",
+            "<!DOCTYPE Order>\n<Order><X>1</X></Order>", "<Order/>", "<Order a='>'><Order>1</Order></Order>"]
+    bad = ["<Order><X>1</X></Order><Order></Order>", "<Order><X>1</X></Order>junk</Order>", "<Order a='1'/><X></Order>",
+           "<Order><X>1</Y></Order>", "<Order>1</Order>junk", "no markup"]
+    m = messages(spark, [(i, "OUT/orders", f"{i}.xml", body) for i, body in enumerate(good + bad)])
+    got = {r.msg_id: (r.well_formed, r.root) for r in inbound.route_by_root(m).collect()}
+    assert got == {i: (True, "Order") if i < len(good) else (False, None) for i in range(len(good + bad))}
+
+
 def test_routing_by_folder_and_name(spark):
     m = messages(spark, [(1, "OUT/new_customer", "customer_data_1.xml", ""),
                          (2, "OUT/new_customer", "new_1.xml", ""), (3, "OUT/other", "x.xml", "")])
