@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldsync.operators.queue import assign_batches, assign_group_batches
-from fieldsync.plans import capture
+from fieldsync.plans import capture, feeds
 from fieldsync.plans.queue_sql import CAPTURE_SIGNALS_SQL, PENDING_QUEUE_SQL
 from fieldsync.session import scratch_path
 from fieldsync.sources.tables import Tables
@@ -198,3 +198,35 @@ SELECT f.feed, f.pending, f.inserts, f.updates, f.deletes, f.oldest_seq, c.ts AS
        CASE WHEN f.feed <> 'WAREHOUSES' THEN CAST(ceil(f.pending / {EXPORT_BATCH_SIZE}) AS INTEGER) END AS batches
 FROM f LEFT JOIN row_changes c ON c.seq = f.oldest_seq
 """
+
+
+def capture_fanout_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals of the further feeds that one change dirties."""
+    t = Tables(spark, data_dir)
+    return capture.fanout_signals(t.row_changes, t.contractors, t.group_link_changes, t.customer_group_links,
+                                  feeds.groups_below(t.contractor_groups), t.sales_reps)
+
+
+CAPTURE_FANOUT_SIGNALS_SQL = """
+WITH RECURSIVE sub(id) AS (
+  SELECT id FROM contractor_groups WHERE id = 63
+  UNION
+  SELECT g.id FROM sub s JOIN contractor_groups g ON g.parent_id = s.id),
+d AS (SELECT g.id, substr(g.name, 1, 3) AS district FROM contractor_groups g WHERE g.id IN (SELECT id FROM sub)),
+moved AS (SELECT * FROM group_link_changes WHERE op <> 'U' OR old_customer_id IS DISTINCT FROM new_customer_id
+                                              OR old_group_id IS DISTINCT FROM new_group_id)
+SELECT source, seq, 'SUPPORT_FUNDS' AS feed, row_id AS key, CASE op WHEN 'D' THEN 'DELETE' ELSE 'UPDATE' END AS op
+FROM row_changes WHERE source = 'sales_invoices'
+UNION
+SELECT r.source, r.seq, CASE WHEN contains(c.contract_label, 'UM IND') THEN 'TRADE_CONTRACTS_INDIVIDUAL'
+                             ELSE 'TRADE_CONTRACTS' END, r.row_id, 'UPDATE'
+FROM row_changes r JOIN contractors c ON c.id = r.row_id AND c.contract_label <> ''
+WHERE r.source = 'contractors' AND (r.op = 'I' OR r.op = 'U' AND r.before IS DISTINCT FROM r.after)
+UNION
+SELECT 'group_links', m.seq, 'SALES_REPRESENTATIVES', r.id, 'INSERT'
+FROM moved m JOIN d ON d.id IN (m.old_group_id, m.new_group_id) JOIN sales_reps r ON r.district = d.district
+UNION
+SELECT 'group_links', m.seq, 'SALES_REPRESENTATIVES', r.id, 'INSERT'
+FROM moved m JOIN customer_group_links l ON l.customer_id IN (m.old_customer_id, m.new_customer_id)
+JOIN d ON d.id = l.group_id JOIN sales_reps r ON r.district = d.district AND r.is_active = 'T'
+"""

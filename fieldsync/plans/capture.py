@@ -204,3 +204,46 @@ def backfill_selections(commodities: DataFrame, contractors: DataFrame, stock_lo
     # ids are unique in every source table, so each selection already yields
     # each key once and folding into an empty queue keeps the rows as they are
     return out.select("feed", F.col("key").cast("long").alias("key"), "op")
+
+
+INDIVIDUAL_CONTRACT = "UM IND"
+
+
+def fanout_signals(changes: DataFrame, contractors: DataFrame, link_changes: DataFrame, links: DataFrame,
+                   district_groups: DataFrame, sales_reps: DataFrame) -> DataFrame:
+    """Signals ``(source, seq, feed, key, op)`` of the further feeds that one change dirties.
+
+    An invoice dirties its support funds and a changed customer its trade
+    contract terms.  A changed link between customer and group dirties the
+    representatives of the group's district, and the active ones of every
+    district to which the customer has a link.  ``district_groups``
+    (group_id, name) are the groups that name districts.
+    """
+    funds = changes.where(F.col("source") == "sales_invoices").select(
+        "source", "seq", F.lit("SUPPORT_FUNDS").alias("feed"), F.col("row_id").alias("key"),
+        F.when(F.col("op") == "D", DELETE).otherwise(UPDATE).alias("op"))
+    labels = (contractors.where(F.col("contract_label") != "").groupBy(F.col("id").alias("key"))
+              .agg(F.max("contract_label").alias("label")))
+    changed = (F.col("op") == "I") | ((F.col("op") == "U") & ~_images_equal())
+    terms = (changes.where((F.col("source") == "contractors") & changed)
+             .select("source", "seq", F.col("row_id").alias("key")).join(labels, "key")
+             .select("source", "seq", F.when(F.col("label").contains(INDIVIDUAL_CONTRACT), "TRADE_CONTRACTS_INDIVIDUAL")
+                     .otherwise("TRADE_CONTRACTS").alias("feed"), "key", F.lit(UPDATE).alias("op")))
+    same = (F.col("old_customer_id").eqNullSafe(F.col("new_customer_id"))
+            & F.col("old_group_id").eqNullSafe(F.col("new_group_id")))
+    moved = link_changes.where((F.col("op") != "U") | ~same)
+    districts = district_groups.select("group_id", F.substring("name", 1, 3).alias("district")).distinct()
+
+    def ends(what: str) -> DataFrame:
+        return moved.select("seq", F.explode(F.array_distinct(F.array(f"old_{what}_id", f"new_{what}_id"))).alias(f"{what}_id"))
+
+    reps = sales_reps.select(F.col("id").alias("key"), "district", "is_active").distinct()
+    direct = ends("group").join(F.broadcast(districts), "group_id").join(F.broadcast(reps), "district").select("seq", "key")
+    # The districts of a customer are few, however many links it has.
+    of_customer = (links.join(F.broadcast(districts), "group_id").select("customer_id", "district").distinct())
+    linked = (ends("customer").join(of_customer, "customer_id")
+              .join(F.broadcast(reps.where(F.col("is_active") == "T")), "district").select("seq", "key"))
+    visits = direct.union(linked).select(
+        F.lit("group_links").alias("source"), "seq", F.lit("SALES_REPRESENTATIVES").alias("feed"), "key",
+        F.lit(INSERT).alias("op"))
+    return funds.unionByName(terms).unionByName(visits).where(F.col("key").isNotNull()).distinct()

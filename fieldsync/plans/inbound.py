@@ -238,6 +238,20 @@ def upsert_orders(headers: DataFrame, existing: DataFrame | None = None) -> Data
                       F.lit("N").alias("approved"), ids.alias("msg_ids"))
 
 
+def merge_orders(previous: DataFrame, headers: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Stored orders after further valid messages.
+
+    ``headers`` are headers of valid messages only; ``numbers`` gives each
+    (order number, buyer) its symbol.  An order carries its latest message by
+    arrival."""
+    key = ["order_number", "buyer"]
+    new = headers.join(numbers.select(*key, "symbol"), key).select(
+        *key, "symbol", F.struct("received_at", "msg_id", "order_type").alias("latest"))
+    old = previous.select(*key, "symbol", F.struct("received_at", "msg_id", "order_type").alias("latest"))
+    return (old.unionByName(new).groupBy(*key).agg(F.max("symbol").alias("symbol"), F.max("latest").alias("latest"))
+            .select(*key, "symbol", "latest.*"))
+
+
 def finalise_lines(headers: DataFrame, items: DataFrame, commodities: DataFrame) -> DataFrame:
     """Line values of imported lines and the header discount spread over
     them pro rata, the rounding remainder on the last line of the order."""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 BUSINESS_TABLES = (
     "product_groups", "contractor_groups", "sales_reps", "contractors",
     "commodities", "prices", "stock_lots", "sales_invoices", "invoice_lines",
-    "settlements", "row_changes", "inbound_messages",
+    "settlements", "row_changes", "inbound_messages", "order_templates",
+    "customer_group_links", "group_link_changes",
 )
 
 
