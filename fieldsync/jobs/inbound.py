@@ -467,7 +467,13 @@ def feed_order_patterns(spark: SparkSession, data_dir: str, template_type: str =
 
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inbound.enrich_orders(Inbound(spark, data_dir).headers)
+    """Orders with sales point, currency and payment days of their template,
+    the lowest id of the code that names a sales point."""
+    p = Inbound(spark, data_dir)
+    fields = F.struct("base_currency", "currency", "payment_days", "sales_point")
+    templates = (p.t.order_templates.where(F.col("sales_point").isNotNull()).groupBy("code")
+                 .agg(F.min_by(fields, F.col("id")).alias("t")).select("code", "t.*"))
+    return inbound.enrich_orders(p.headers, templates)
 
 
 def approve_orders(spark: SparkSession, data_dir: str, reservations: DataFrame | None = None) -> DataFrame:
