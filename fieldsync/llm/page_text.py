@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped to lines, one for each block element. Lines of menus,
-notices, adverts and other page furniture carry no text length. Lengths are
-summed over a sliding window of lines: the sum surges where the article begins
-and dives to nothing where it ends, and the text between these points is kept.
+Markup is stripped to lines, one for each block element. Notices, adverts and
+other page furniture leave no line, so a box inside the article does not
+interrupt it; lines of links carry no text length. Lengths are summed over a
+sliding window of lines: the sum surges where text begins and dives to nothing
+where it ends, and the text from the first surge to the last dive is kept.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
+# Characters in a window that make a surge; on a page with less text, its fullest window does.
+SURGE = 86
 # A line is a menu when links hold at least this share of its text.
 LINK_SHARE = 0.8
 
@@ -56,10 +59,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """Lines of a page: text, its characters inside links, and whether an article holds it.
-
-    Furniture counts as one linked character more than it has.
-    """
+    """Lines of a page without its furniture: text, its characters inside links, and whether an article holds it."""
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
@@ -68,9 +68,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 
     def end_line() -> None:
         text = " ".join(unescape("".join(parts)).split())
-        if text:
-            inside = len(text) + 1 if skipped else len(" ".join(unescape(" ".join(linked)).split()))
-            lines.append((text, inside, articles > 0))
+        if text and not skipped:
+            lines.append((text, len(" ".join(unescape(" ".join(linked)).split())), articles > 0))
         parts.clear()
         linked.clear()
 
@@ -110,27 +109,27 @@ def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     lines = page_lines(html or "")
     lengths = [0 if inside >= LINK_SHARE * len(text) else len(text) for text, inside, _ in lines]
-    if any(article and inside <= len(text) for text, inside, article in lines):
-        lengths = [len(text) if article and inside <= len(text) else 0 for text, inside, article in lines]
+    if any(article for _, _, article in lines):
+        lengths = [len(text) if article else 0 for text, _, article in lines]
         start, end = 0, len(lines)  # an article element marks the surge and the dive itself
     else:
-        start, end = _longest_surge(lengths)
+        start, end = _surge_to_dive(lengths)
     return "\n".join(line[0] for line, n in zip(lines[start:end], lengths[start:end]) if n)
 
 
-def _longest_surge(lengths: list[int]) -> tuple[int, int]:
-    """First and last line of the stretch with most text between a surge and a dive."""
+def _surge_to_dive(lengths: list[int]) -> tuple[int, int]:
+    """Where the first stretch with a surge begins and the last one ends; a stretch lies between empty windows."""
     sums = [sum(lengths[i:i + WINDOW]) for i in range(len(lengths))]
-    best, most, i = (0, 0), 0, 0
-    while i < len(sums):
-        surge = i
-        while i < len(sums) and sums[i]:
-            i += 1
-        total = sum(lengths[surge:i])
-        if total > most:
-            best, most = (surge, i), total
-        i += 1
-    return best
+    needed = min(SURGE, max(sums, default=0))
+    surges = [i for i, total in enumerate(sums) if total and total >= needed]
+    if not surges:
+        return 0, 0
+    start, end = surges[0], surges[-1]
+    while start and sums[start - 1]:
+        start -= 1
+    while end < len(sums) and sums[end]:
+        end += 1
+    return start, end
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

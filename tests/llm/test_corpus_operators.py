@@ -187,6 +187,14 @@ def test_page_text_keeps_the_article_only():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p>") == ""
 
 
+def test_page_text_goes_on_after_a_box_or_a_list_of_links():
+    first, last = "The first half of a made-up report. " * 5, "The second half of it, which is shorter. " * 3
+    links = "<ul>" + "<li><a href='/x'>Another story</a></li>" * 4 + "</ul>"
+    for box in (links, "<div class='newsletter'><p>Sign up</p><p>Each week</p><p>Free</p><p>Now</p></div>"):
+        page = f"<body>{links}<div><p>{first}</p>{box}<p>{last}</p></div>{links}</body>"
+        assert page_text.main_text(page) == f"{first.strip()}\n{last.strip()}"
+
+
 def test_archives_return_every_page(spark):
     pages = [(1, "http://a.example/x?y=1", "<p>same é</p>"), (2, "http://b.example/", "<p>same é</p>"), (3, None, None),
              (4, "not a\nurl", ""), (5, "http://[bad", "x" * 300_000)]
