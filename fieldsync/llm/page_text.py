@@ -22,6 +22,8 @@ WINDOW = 3
 SURGE = 86
 # A line is a menu when links hold at least this share of its text.
 LINK_SHARE = 0.8
+# Lines in an article or main element count so many times their length, and their links count as text.
+ARTICLE_WEIGHT = 4
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -108,12 +110,9 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 def main_text(html: str | None) -> str:
     """The article of a page, one line per block; empty if there is none."""
     lines = page_lines(html or "")
-    lengths = [0 if inside >= LINK_SHARE * len(text) else len(text) for text, inside, _ in lines]
-    if any(article for _, _, article in lines):
-        lengths = [len(text) if article else 0 for text, _, article in lines]
-        start, end = 0, len(lines)  # an article element marks the surge and the dive itself
-    else:
-        start, end = _surge_to_dive(lengths)
+    lengths = [ARTICLE_WEIGHT * len(text) if article else 0 if inside >= LINK_SHARE * len(text) else len(text)
+               for text, inside, article in lines]
+    start, end = _surge_to_dive(lengths)
     return "\n".join(line[0] for line, n in zip(lines[start:end], lengths[start:end]) if n)
 
 

@@ -195,6 +195,13 @@ def test_page_text_goes_on_after_a_box_or_a_list_of_links():
         assert page_text.main_text(page) == f"{first.strip()}\n{last.strip()}"
 
 
+def test_page_text_keeps_a_body_outside_the_article_element():
+    body = "The body of a made-up report stands in plain blocks. " * 4
+    card = "<article><h3><a href='/x'>Another story</a></h3></article>"
+    links = "<ul>" + "<li><a href='/x'>Elsewhere</a></li>" * 4 + "</ul>"
+    assert body.strip() in page_text.main_text(f"<body><div><p>{body}</p></div>{links}{card}</body>").split("\n")
+
+
 def test_archives_return_every_page(spark):
     pages = [(1, "http://a.example/x?y=1", "<p>same é</p>"), (2, "http://b.example/", "<p>same é</p>"), (3, None, None),
              (4, "not a\nurl", ""), (5, "http://[bad", "x" * 300_000)]
