@@ -1,132 +1,140 @@
 """Text quality by the perplexity of an interpolated modified Kneser-Ney model.
 
-The model counts character sequences of trusted text. Tasks count their own rows
-first, and the counts meet in joins sharded by sequence and context. Characters
-fall into 64 classes, so four of them make at most 16.7 million sequences: the
-finished model has that bound whatever the size of the corpus, and every worker
-loads it as one table.
+The model counts sequences of characters of trusted text, as they are written in
+any script, so it grows with that text. Documents lie in files of bounded size.
+Each file's different sequences are listed once with their counts; the lists meet
+in joins sharded by sequence, and every file gets back what its own are worth.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyarrow.dataset import dataset, field
+import pyarrow as pa
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsync.llm.common import file_store, small_side, stored
+from fieldsync.llm.common import file_store, small_side, spread_files, stored
 from fieldsync.session import scratch_path
 
 ORDER = 4
-BITS = 6
+# Documents whose sequences are listed together, and characters that a task looks at together.
+FILE_ROWS = 5_000
+BLOCK_CHARS = 1_000_000
 # Text passes up to the perplexity that this share of the trusted text of its language stays below, and a margin.
 QUANTILE = 0.99
 MARGIN = 1.1
 
 
-def _classes() -> np.ndarray:
-    """Class of every character below 128: padding 0, white space 1, letters 2-27, digits 28, marks, capitals."""
-    out = np.zeros(128, dtype=np.uint32)
-    for c in range(128):
-        ch = chr(c)
-        out[c] = (1 if ch.isspace() or c < 32 else 2 + c - 97 if "a" <= ch <= "z" else 28 if ch.isdigit()
-                  else 45 + c % 4 if "A" <= ch <= "Z" else 29 + c % 16)
-    return out
+def sequences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sequence that ends at each character of texts that are not empty.
 
-
-_CLASS = _classes()
-
-
-def sequences(text: str) -> np.ndarray:
-    """Code of the four characters that end at each position; three of padding come first."""
-    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    classes = np.where(points < 128, _CLASS[np.minimum(points, 127)], 49 + points % 15).astype(np.uint32)
-    padded = np.concatenate([np.zeros(ORDER - 1, np.uint32), classes])
-    out = np.zeros(len(classes), dtype=np.uint32)
+    Returns a 64-bit key for each, its place among all windows, and the windows
+    of code points. Padding stands before every text.
+    """
+    pad = "\0" * (ORDER - 1)
+    points = np.frombuffer((pad + pad.join(texts)).encode("utf-32-le"), dtype="<u4")
+    windows = np.lib.stride_tricks.sliding_window_view(points, ORDER)
+    keys = np.zeros(len(windows), dtype=np.uint64)
     for k in range(ORDER):
-        out = (out << np.uint32(BITS)) | padded[k:k + len(classes)]
-    return out
+        keys += points[k:k + len(windows)]
+        keys += np.uint64(1)
+        keys *= np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(32)
+    inside = np.ones(len(windows), dtype=bool)
+    gaps = np.cumsum([len(t) for t in texts])[:-1] + len(pad) * np.arange(len(texts) - 1)
+    inside[gaps[:, None] + np.arange(len(pad))] = False
+    places = np.flatnonzero(inside)
+    return keys[places].view(np.int64), places, windows
+
+
+def _added_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different keys, the sum of ``n`` for each, and where each one stands."""
+    codes, different = pd.factorize(keys)
+    at = np.empty(len(different), dtype=np.int64)
+    at[codes] = np.arange(len(codes))
+    return different, np.bincount(codes, weights=n, minlength=len(different)).astype(np.int64), at
+
+
+def _read_texts(path: str) -> Iterator[pd.DataFrame]:
+    """Rows of a stored file in order, about BLOCK_CHARS characters at a time."""
+    store, name = file_store(path)
+    with store.open_input_file(name) as file:
+        for batch in ParquetFile(file).iter_batches(batch_size=1_000):
+            rows = batch.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+            rows["text"] = [t or "" for t in rows["text"]]
+            for _, block in rows.groupby(rows["text"].str.len().cumsum() // BLOCK_CHARS):
+                yield block
 
 
-def count_sequences(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` over all texts; each task adds up its own rows before anything moves."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << (BITS * ORDER), dtype=np.int64)
+def list_sequences(files: DataFrame) -> DataFrame:
+    """Per file its different sequences, with how often each stands in the file's trusted text."""
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["text"]:
-                if text:
-                    np.add.at(total, sequences(text), 1)
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": found, "n": total[found]})
-
-    return texts.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def build_model(texts: DataFrame) -> str:
-    """Write the discounted shares and back-off weights of all orders; returns the table's folder.
-
-    Rows: ``size``, ``gram`` and ``share`` for a seen sequence; ``weight`` instead
-    for a context, whose code is then in ``gram``.
-    """
-    counts = stored(count_sequences(texts), "sequence-counts")
-    parts = []
-    for size in range(ORDER, 0, -1):
-        having = counts.agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"n{k}") for k in range(1, 5)]).first()
+            for file, path in zip(batch["file"], batch["path"]):
+                keys, n, letters = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, ORDER), "<u4")
+                for rows in _read_texts(path):
+                    rows = rows[rows["text"] != ""]
+                    if len(rows):
+                        new, places, windows = sequences(rows["text"].tolist())
+                        new, more, at = _added_up(new, np.repeat(rows["trusted"].to_numpy(bool), rows["text"].str.len()))
+                        letters = np.concatenate([letters, windows[places[at]]])
+                        keys, n, at = _added_up(np.concatenate([keys, new]), np.concatenate([n, more]))
+                        letters = letters[at]
+                for i in range(0, len(keys), 100_000):
+                    text = letters[i:i + 100_000].tobytes().decode("utf-32-le")
+                    yield pd.DataFrame({"file": file, "key": keys[i:i + 100_000], "n": n[i:i + 100_000],
+                                        "letters": [text[k:k + ORDER] for k in range(0, len(text), ORDER)]})
+
+    return spread_files(files).mapInPandas(found, "file long, key long, n long, letters string")
+
+
+def surprises(counts: DataFrame) -> DataFrame:
+    """Negative log probability of the last character of every sequence (``letters``), seen ``n`` times or never."""
+    levels = [stored(counts.groupBy("letters").agg(F.sum("n").alias("n")), "sequence-counts")]
+    while len(levels) < ORDER:  # a shorter sequence counts once for every different character before it
+        levels.append(stored(levels[-1].groupBy(F.expr("substring(letters, 2)").alias("letters"))
+                             .agg(F.count_if(F.col("n") > 0).alias("n")), "sequence-counts"))
+    # Below single characters, all are equally likely.
+    chances = levels[-1].select(F.lit("").alias("rest"), F.lit(1 / max(1, levels[-1].count())).alias("lower")).limit(1)
+    for level in reversed(levels):
+        having = level.agg(*[F.count_if(F.col("n") == k).alias(f"n{k}") for k in range(1, 5)]).first()
         n1, n2, n3, n4 = (max(1, having[f"n{k}"]) for k in range(1, 5))
         y = n1 / (n1 + 2 * n2)
         cut = [min(k, max(0.05, k - (k + 1) * y * b / a)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        off = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-        rows = counts.select("gram", "n", off.alias("off"), F.shiftright("gram", BITS).alias("context"))
+        off = (F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1])
+               .otherwise(cut[2]))
+        rows = level.select("letters", "n", off.alias("off"), F.expr("substring(letters, 2)").alias("rest"),
+                            F.expr("left(letters, length(letters) - 1)").alias("context"))
         contexts = rows.groupBy("context").agg(F.sum("n").alias("all"), F.sum("off").alias("free"))
-        parts.append(rows.join(contexts, "context").select(
-            F.lit(size).alias("size"), "gram", ((F.col("n") - F.col("off")) / F.col("all")).alias("share"),
-            F.lit(None).cast("double").alias("weight")))
-        parts.append(contexts.select(F.lit(size).alias("size"), F.col("context").alias("gram"),
-                                     F.lit(None).cast("double").alias("share"),
-                                     (F.col("free") / F.col("all")).alias("weight")))
-        # A shorter sequence counts once for every different character before it.
-        counts = stored(counts.select(F.col("gram").bitwiseAND((1 << (BITS * (size - 1))) - 1).alias("gram"))
-                        .groupBy("gram").agg(F.count("*").alias("n")), "sequence-counts")
-    path = scratch_path(texts.sparkSession, "language-model")
-    model = parts[0]
-    for part in parts[1:]:
-        model = model.unionByName(part)
-    model.write.parquet(path)
-    return path
-
-
-@lru_cache(maxsize=1)
-def load_model(path: str) -> np.ndarray:
-    """Negative log probability of the last character of every sequence of four.
-
-    A worker loads the table once, in blocks, and keeps it for its later tasks.
-    """
-    store, name = file_store(path)
-    rows = dataset(name, filesystem=store, format="parquet")
-
-    def put(into: np.ndarray, size: int, column: str) -> None:
-        wanted = (field("size") == size) & field(column).is_valid()
-        for block in rows.to_batches(columns=["gram", column], filter=wanted, batch_readahead=1, fragment_readahead=1):
-            into[block["gram"].to_numpy()] += block[column].to_numpy().astype(np.float32)
-
-    classes = 1 << BITS
-    chance = np.full(1, 1 / classes, dtype=np.float32)
-    for size in range(1, ORDER + 1):
-        weight = np.zeros(classes ** (size - 1), dtype=np.float32)
-        put(weight, size, "weight")
-        weight[weight == 0] = 1  # a context never seen leaves all to the shorter one
-        if size == 1:
-            chance = np.repeat(weight * chance, classes)
-        else:  # first character, those between, last character
-            chance = (weight.reshape(classes, -1, 1) * chance.reshape(1, -1, classes)).ravel()
-        put(chance, size, "share")
-    np.maximum(chance, 1e-12, out=chance)
-    np.log(chance, out=chance)
-    return np.negative(chance, out=chance)
+        chance = F.coalesce(F.try_divide(F.col("n") - F.col("off") + F.col("free") * F.col("lower"), F.col("all")),
+                            F.col("lower"))  # a context never seen leaves all to the shorter one
+        chances = stored(rows.join(contexts, "context").join(chances, "rest").select(
+            F.col("letters").alias("rest"), chance.alias("lower")), "sequence-chances")
+    return chances.select(F.col("rest").alias("letters"), (-F.log("lower")).alias("surprise"))
+
+
+def _score_file(files: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """Perplexity of every document of a file, from the surprise of all its sequences."""
+    index, surprise = pd.Index(known["key"]), known["surprise"].to_numpy()
+    parts = []
+    for path in files["path"]:
+        for rows in _read_texts(path):
+            values = np.full(len(rows), np.nan)
+            sizes = rows["text"].str.len().to_numpy()
+            full = sizes > 0
+            if full.any():
+                keys = sequences(rows["text"][full].tolist())[0]
+                starts = np.cumsum(sizes[full]) - sizes[full]
+                values[full] = np.exp(np.add.reduceat(surprise[index.get_indexer(keys)], starts) / sizes[full])
+            parts.append(rows[["doc_id", "lang", "trusted"]].assign(
+                perplexity=pd.Series(values, index=rows.index).astype("Float64")))
+    columns = ["doc_id", "lang", "trusted", "perplexity"]
+    return pd.concat(parts)[columns] if parts else pd.DataFrame(columns=columns)
 
 
 def score_perplexity(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -136,20 +144,20 @@ def score_perplexity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     no perplexity and does not pass. A language without trusted text takes the
     limit of all trusted text. One row per input row.
     """
-    trusted = labels.where("quality = 1").select("doc_id").distinct()
-    path = build_model(documents.join(trusted, "doc_id", "left_semi"))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        surprise = load_model(path)
-        for batch in batches:
-            values = [float(np.exp(surprise[sequences(t)].mean(dtype=np.float64))) if t else None
-                      for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "lang": batch["lang"],
-                                "perplexity": pd.Series(values, dtype="Float64")})
-
-    scored = stored(documents.select("doc_id", "lang", "text").mapInPandas(
-        score, "doc_id long, lang string, perplexity double"), "perplexities")
-    good = scored.join(trusted, "doc_id", "left_semi")
+    spark = documents.sparkSession
+    trusted = labels.where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    folder = scratch_path(spark, "texts")
+    marked = documents.select("doc_id", "lang", "text").join(small_side(trusted, trusted.count(), 16), "doc_id", "left")
+    marked = marked.withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    marked.write.option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
+    names = sorted(os.path.basename(f) for f in spark.read.schema(marked.schema).parquet(folder).inputFiles())
+    files = spark.createDataFrame([(i, f"{folder}/{name}") for i, name in enumerate(names)], "file long, path string")
+
+    listed = stored(list_sequences(files), "file-sequences")
+    known = listed.join(surprises(listed), "letters").select("file", "key", "surprise")
+    scored = stored(files.groupBy("file").cogroup(known.groupBy("file")).applyInPandas(
+        _score_file, "doc_id long, lang string, trusted boolean, perplexity double"), "perplexities")
+    good = scored.where("trusted")
     limit = (F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN)
     overall = good.agg(limit).first()[0] or float("inf")
     limits = stored(good.groupBy("lang").agg(limit.alias("limit")), "perplexity-limits")

@@ -262,6 +262,21 @@ def test_perplexity_tells_odd_text_from_trusted_text(spark):
     assert all(kept[i] for i in range(1, 200, 2)) and not any(kept[i] for i in (500, 501, 502))
 
 
+def test_perplexity_tells_scripts_beyond_ascii_apart(spark):
+    rng = random.Random(7)
+
+    def line(letters):  # made-up words: a vowel follows every consonant
+        return " ".join("".join(rng.choice(letters[k % 2]) for k in range(rng.randint(2, 6))) for _ in range(80))
+
+    rows = [(i, "ru", line(("бвгд", "аеио"))) for i in range(200)]
+    rows += [(500, "ru", line(("аеио", "жшщц"))), (501, "ru", line(("рстф", "уыэю"))), (502, "ru", line(("БВГД", "АЕИО")))]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    marks = spark.createDataFrame([(i, 1, 0) for i in range(0, 200, 2)], "doc_id long, quality int, toxic int")
+    found = {r["doc_id"]: r for r in perplexity.score_perplexity(docs, marks).collect()}
+    assert all(found[i]["kept"] for i in range(1, 200, 2)) and not any(found[i]["kept"] for i in (500, 501, 502))
+    assert min(found[i]["perplexity"] for i in (500, 501, 502)) > 5 * max(found[i]["perplexity"] for i in range(200))
+
+
 def test_operators_accept_empty_tables(spark, documents, labels):
     none = documents.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
