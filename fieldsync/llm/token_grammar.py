@@ -35,7 +35,9 @@ _SLOTS = 20  # bits of the table that counts pairs
 
 # Where byte-level vocabularies split text before merging; merges never cross these borders.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_SPLIT_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
+# White space is written out: in re, \s also holds the separators U+001C to U+001F.
+_SPLIT_ASCII = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
+                          r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 REMEMBERED = 300_000
 
 

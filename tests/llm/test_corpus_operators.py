@@ -253,6 +253,14 @@ def test_encoded_documents_equal_the_tokenizer(documents):
         start += len(ids)
 
 
+def test_separators_are_no_white_space_to_the_encoder():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode = token_grammar.TextEncoder(path)
+    # Made-up texts with every ASCII control character between line ends, blanks and words.
+    for text in [f"one{a}{chr(c)}{b}two" for c in range(33) for a in ("", "\n\n", " ") for b in ("", " ", "\n")]:
+        assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_perplexity_tells_odd_text_from_trusted_text(spark):
     rng = random.Random(6)
     rows = [(i, "en", _sentence(rng, 80)) for i in range(200)] + [(500, "en", "%%$$ QXZ!! " * 30), (501, "xx", None), (502, None, "")]
