@@ -185,24 +185,36 @@ def _between(values: list[float]) -> list[float]:
     return [(a + b) / 2 for a, b in zip(values, values[1:])]
 
 
+def _cut_points(rows: DataFrame) -> dict[str, list[float]]:
+    """Cuts for every statistic, between its percentiles.
+
+    They are taken over all rows, over those where it is not zero, and over the poor of these. A statistic
+    that is zero in nearly all rows has its cuts from the few others.
+    """
+    steps = [i / (CUT_POINTS + 1) for i in range(CUT_POINTS + 1)]
+    groups = {"all": lambda f: F.lit(True), "some": lambda f: F.col(f) != 0,
+              "poor": lambda f: (F.col(f) != 0) & (F.col("poor") == 1)}
+    found = rows.agg(*[F.percentile_approx(F.when(group(f), F.col(f)), steps, 10_000).alias(f"{f}_{name}")
+                       for f in FEATURES for name, group in groups.items()]).first()
+    return {f: _between(sorted({v for name in groups for v in found[f"{f}_{name}"] or []})) for f in FEATURES}
+
+
 def learn_rules(statistics: DataFrame) -> list[Rule]:
     """Ordered rejection rules from labelled statistics (columns of FEATURES and ``poor``).
 
     Two thirds of the rows grow a rule by one threshold after another; the rest
     prune it. Rows that an accepted rule covers leave before the next one is
-    grown. No labelled rows, or none that are poor, give no rules.
+    grown, with cut points from the rows left. No labelled rows, or none that are poor, give no rules.
     """
     # Stored before the checks filter it: a filter on statistics would run on every document, not on the sample.
     rows = stored(statistics.select(
         "poor", *[F.col(f).cast("double").alias(f) for f in FEATURES], base_failed().alias("failed"),
         (F.pmod(F.xxhash64("doc_id"), F.lit(3)) < 2).alias("grow")), "labelled-statistics").where("not failed")
-    steps = [(i + 1) / (CUT_POINTS + 1) for i in range(CUT_POINTS)]
-    found = rows.agg(*[F.percentile_approx(f, steps, 10_000).alias(f) for f in FEATURES]).first()
-    cuts = {f: _between(sorted(set(found[f] or []))) for f in FEATURES}
     rules: list[Rule] = []
     left = rows
     while len(rules) < MAX_RULES:
         rule: Rule = ()
+        cuts = _cut_points(left.where("grow"))
         while len(rule) < MAX_CONDITIONS:
             step = _best_condition(left.where(F.col("grow") & _all_of(rule)), cuts)
             if step is None:

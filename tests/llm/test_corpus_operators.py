@@ -74,6 +74,14 @@ def test_learned_rules_reject_what_the_labels_reject(spark):
     assert all(judged[i] == (i % 4 > 0) for i in range(400))
 
 
+def test_rules_use_a_statistic_that_few_rows_have(spark):
+    rng = random.Random(8)
+    rows = [(i, _sentence(rng, 60) + (" a% b% c%" if i % 40 == 0 else " a b c")) for i in range(1_600)]  # made-up junk
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(i % 40 > 0), 0) for i in range(1_600)], "doc_id long, quality int, toxic int")
+    assert all(r["kept"] == (r["doc_id"] % 40 > 0) for r in quality_rules.judge_quality(docs, marks).collect())
+
+
 def test_contamination_matches_every_window(spark, documents, texts):
     known = dict(t for t in texts if t[0] is not None)
     words = _words(known[4])
