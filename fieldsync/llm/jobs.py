@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldsync.llm import (decontamination, licenses, near_duplicates, packing, page_text, perplexity, quality_rules,
-                           token_grammar, toxicity, web_archive)
+from fieldsync.llm import (collocations, decontamination, embedding_links, licenses, near_duplicates, packing,
+                           page_text, perplexity, quality_rules, token_grammar, toxicity, web_archive, whitening)
 from fieldsync.llm.common import table
 
 
@@ -58,3 +58,18 @@ def link_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in documents."""
     return licenses.find_licences(table(spark, folder, "documents"))
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate embeddings."""
+    return embedding_links.link_embeddings(table(spark, folder, "embeddings"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words belong together."""
+    return collocations.mine_phrases(table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings along their principal components, scaled to variance 1."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
