@@ -35,6 +35,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # A set of phrases is sent to the workers as a bit table, which never outgrows this many 64-bit slots (16 MB).
 # Phrases that share a bit by chance are counted too, which costs time and changes no result.
 _MOST_SLOTS = 2**21
+_TEXTS, _TOKENS = 500, 2**19  # handled at once, which bounds a worker's memory
 
 
 class _Numbers(dict):
@@ -50,7 +51,7 @@ def _tokenised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     ids = _Numbers({b"": 0, b"\n": 1})
     hashes = np.zeros(2, np.int64)
     counts: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in (some.iloc[at:at + _TEXTS] for some in batches for at in range(0, len(some), _TEXTS)):
         found = []
         for text in batch["text"]:
             words = text.encode().lower().translate(_PIECES).replace(b"\n", b" \n ").split(b" ")
@@ -65,8 +66,8 @@ def _tokenised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if lang in counts:
                 seen[:len(counts[lang])] += counts[lang]
             counts[lang] = seen
-        yield pd.DataFrame({"lang": batch["lang"], "tokens": pd.Series([hashes[x] for x in found], dtype=object),
-                            "word": None, "n": None})
+        yield pd.DataFrame({"lang": batch["lang"].to_numpy(), "tokens": [hashes[x] for x in found], "word": None,
+                            "n": None})
     names = list(ids)
     for lang, seen in counts.items():
         at = 2 + np.flatnonzero(seen[2:])
@@ -122,21 +123,23 @@ def _count(tokens: DataFrame, size: int, least: int, frequent: DataFrame, opened
     wanted = context.broadcast(_bit_table(opened, size - 1)) if opened is not None else None
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gap = np.zeros(1, np.int64)
         for batch in batches:
             for lang, texts in batch.groupby("lang", sort=False)["tokens"]:
-                gap = np.zeros(1, np.int64)
-                run = np.concatenate([part for text in texts for part in (text, gap)])
-                part = _keys(run, size - 1)
-                good = _has(known.value, part)
-                here = good[:-1] & good[1:]
-                if wanted is not None:
-                    good = _has(wanted.value, part)
-                    here &= good[:-1] | good[1:]
-                for k in range(size):
-                    here &= run[k:len(here) + k] != 0
-                at = np.flatnonzero(here)
-                _, first, n = np.unique(_keys(run, size)[at], return_index=True, return_counts=True)
-                yield pd.DataFrame({"lang": lang, "n": n} | {f"w{k}": run[at[first] + k] for k in range(size)})
+                whole = np.concatenate([part for text in texts for part in (text, gap)])
+                for start in range(0, len(whole) - size + 1, _TOKENS):
+                    run = whole[start:start + _TOKENS + size - 1]
+                    part = _keys(run, size - 1)
+                    good = _has(known.value, part)
+                    here = good[:-1] & good[1:]
+                    if wanted is not None:
+                        good = _has(wanted.value, part)
+                        here &= good[:-1] | good[1:]
+                    for k in range(size):
+                        here &= run[k:len(here) + k] != 0
+                    at = np.flatnonzero(here)
+                    _, first, n = np.unique(_keys(run, size)[at], return_index=True, return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "n": n} | {f"w{k}": run[at[first] + k] for k in range(size)})
 
     names = [f"w{k}" for k in range(size)]
     rows = tokens.mapInPandas(counted, "lang string, n long, " + ", ".join(f"{w} long" for w in names))
