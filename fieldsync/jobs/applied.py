@@ -66,7 +66,9 @@ WHERE h.k = 1
 def apply_customer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after new-customer and customer-update messages."""
     p = Inbound(spark, data_dir)
-    return write_table(spark, applying.customers_after(p.t.contractors, p.new_customers, p.customer_updates), "customers")
+    known = applying.stored_customers(p.t.contractors)
+    return write_table(spark, applying.next_customers(known, p.new_customers, p.customer_updates), "customers").drop(
+        "from_update")
 
 
 _FIELDS = ("name", "short_name", "tin", "city", "street", "postcode", "phone", "email")

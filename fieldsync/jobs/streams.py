@@ -14,6 +14,7 @@ from fieldsync.jobs.inbound import PROCESS_INBOUND_MESSAGES_SQL, VALIDATE_CASH_R
 from fieldsync.plans.queue_sql import PENDING_QUEUE_SQL
 from fieldsync.session import scratch_path
 from fieldsync.sources.tables import Tables
+from fieldsync.streaming import inbound as streaming_inbound
 from fieldsync.streaming import jobs as streaming
 
 
@@ -66,8 +67,8 @@ SELECT msg_id, status, error, existing_kp FROM ({VALIDATE_CASH_RECEIPTS_SQL}) v
 
 
 def stream_inbound_processing(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = streaming.inbound_processing_stream(spark, _table(data_dir, "inbound_messages"),
-                                              Tables(spark, data_dir), scratch_path(spark, "inbound-stream"))
+    out = streaming_inbound.inbound_processing_stream(spark, _table(data_dir, "inbound_messages"),
+                                                      Tables(spark, data_dir), scratch_path(spark, "inbound-stream"))
     return out.select("msg_id", "msg_type", "status", "error")
 
 

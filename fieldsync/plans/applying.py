@@ -71,19 +71,35 @@ def orders_after(headers: DataFrame, outcomes: DataFrame, numbered: DataFrame, t
         F.coalesce("_cancelled", F.lit("N")).alias("cancelled"), "latest_msg_id")
 
 
-def customers_after(contractors: DataFrame, new_customers: DataFrame, updates: DataFrame) -> DataFrame:
-    """The customer table after new customers and updates.
+# ``from_update``: the row comes from an update that no customer has matched so far.
+CUSTOMER_SCHEMA = ("id long, symbol string, name string, short_name string, tin string, city string, street string, "
+                   "postcode string, phone string, email string, credit_limit decimal(18,4), pays_vat string, "
+                   "from_update boolean")
+
+
+def stored_customers(contractors: DataFrame) -> DataFrame:
+    """The ERP's customers in the shape of :data:`CUSTOMER_SCHEMA`."""
+    return contractors.select("id", "symbol", *CUSTOMER_UPDATE_FIELDS, "credit_limit",
+                              F.lit(None).cast("string").alias("pays_vat"), F.lit(False).alias("from_update"))
+
+
+def next_customers(known: DataFrame, new_customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Customers after new ones and updates.
 
     An update replaces the fields that it has in every customer with its
-    symbol; one that matches no customer becomes a customer itself."""
+    symbol.  One that matches no customer becomes a customer itself, and is
+    applied again should a customer with its symbol come later."""
     fields = CUSTOMER_UPDATE_FIELDS
-    known = (contractors.select("id", "symbol", *fields, "credit_limit", F.lit(None).cast("string").alias("_vat"))
-             .unionByName(new_customers.select("symbol", *fields, F.lit("N").alias("_vat")), allowMissingColumns=True))
-    new = updates.select(F.col("symbol").alias("_symbol"), *[F.col(c).alias(f"_{c}") for c in fields])
-    return (known.join(new, F.col("symbol") == F.col("_symbol"), "full_outer")
+    rows = known.where("not from_update").unionByName(
+        new_customers.select("symbol", *fields, F.lit("N").alias("pays_vat")), allowMissingColumns=True)
+    waiting = known.where("from_update").select(F.col("symbol").alias("_symbol"), *[F.col(c).alias(f"_{c}") for c in fields])
+    latest = updates.select(F.col("symbol").alias("_symbol"), *fields).join(waiting, "_symbol", "full_outer").select(
+        "_symbol", *[F.coalesce(c, f"_{c}").alias(f"_{c}") for c in fields])
+    return (rows.join(latest, F.col("symbol") == F.col("_symbol"), "full_outer")
             .select("id", F.coalesce("symbol", "_symbol").alias("symbol"),
                     *[F.coalesce(f"_{c}", c).alias(c) for c in fields], "credit_limit",
-                    F.when(F.col("_symbol").isNotNull(), "T").otherwise(F.col("_vat")).alias("pays_vat")))
+                    F.when(F.col("_symbol").isNotNull(), "T").otherwise(F.col("pays_vat")).alias("pays_vat"),
+                    F.col("symbol").isNull().alias("from_update")))
 
 
 def cash_reports(receipts: DataFrame, assigned: DataFrame, allocated: DataFrame) -> DataFrame:

@@ -177,6 +177,31 @@ def resolve_parties(headers: DataFrame, contractors: DataFrame) -> DataFrame:
     return j.select("msg_id", "buyer_id", payer_id.alias("payer_id"), "receiver_id", error.alias("error"))
 
 
+def first_messages(headers: DataFrame) -> DataFrame:
+    """The message that creates each order: ``msg_id``, ``received_at``,
+    ``pattern`` and ``year`` of delivery per (order number, buyer)."""
+    h = headers.where(F.col("order_number").isNotNull() & F.col("buyer").isNotNull()
+                      & F.col("pattern").isNotNull() & F.col("delivery_date").isNotNull())
+    return h.groupBy("order_number", "buyer").agg(F.min_by(
+        F.struct("msg_id", "received_at", "pattern", F.year("delivery_date").alias("year")),
+        F.struct("received_at", "msg_id")).alias("first")).select("order_number", "buyer", "first.*")
+
+
+def number_orders(new: DataFrame, used: DataFrame | None = None) -> DataFrame:
+    """Give new orders their symbol ``<pattern>/<year>/<n>``.
+
+    ``n`` counts the orders of a pattern and year in message order, after the
+    highest number in ``used`` (``pattern``, ``year``, ``n``)."""
+    ranked = rank_in_order(new, ["pattern", "year"], [F.col("received_at"), F.col("msg_id")],
+                           hour_bucket("received_at"), "n")
+    if used is not None:
+        last = used.groupBy("pattern", "year").agg(F.max("n").alias("_used"))
+        ranked = (ranked.join(last, ["pattern", "year"], "left")
+                  .withColumn("n", F.col("n") + F.coalesce("_used", F.lit(0))).drop("_used"))
+    return ranked.withColumn("symbol", F.concat_ws(
+        "/", "pattern", F.col("year").cast("string"), F.col("n").cast("string")))
+
+
 def upsert_orders(headers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One order per (order number, buyer).
 
@@ -206,21 +231,14 @@ def upsert_orders(headers: DataFrame, existing: DataFrame | None = None) -> Data
     else:
         per_key = per_key.withColumn("_old_symbol", F.lit(None).cast("string"))
     new_keys = per_key.where(F.col("_old_symbol").isNull())
-    ranked = rank_in_order(
-        new_keys.select(*key, "first.msg_id", "first.received_at", "first.pattern", "first.year"),
-        ["pattern", "year"], [F.col("received_at"), F.col("msg_id")], hour_bucket("received_at"), "n")
+    used = None
     if existing is not None:
         # the pattern itself may hold "/", so year and number are read from the end
-        used = (existing.select(
-                    F.substring_index("symbol", "/", -2).alias("tail"), "symbol")
-                .select(F.expr("left(symbol, length(symbol) - length(tail) - 1)").alias("pattern"),
-                        F.substring_index("tail", "/", 1).cast("int").alias("year"),
-                        F.substring_index("tail", "/", -1).cast("long").alias("n"))
-                .groupBy("pattern", "year").agg(F.max("n").alias("_used")))
-        ranked = ranked.join(used, ["pattern", "year"], "left") \
-            .withColumn("n", F.col("n") + F.coalesce(F.col("_used"), F.lit(0)))
-    symbols = ranked.select(*key, F.concat_ws("/", "pattern", F.col("year").cast("string"),
-                                              F.col("n").cast("string")).alias("_new_symbol"))
+        used = existing.select(F.substring_index("symbol", "/", -2).alias("tail"), "symbol").select(
+            F.expr("left(symbol, length(symbol) - length(tail) - 1)").alias("pattern"),
+            F.substring_index("tail", "/", 1).cast("int").alias("year"),
+            F.substring_index("tail", "/", -1).cast("long").alias("n"))
+    symbols = number_orders(new_keys.select(*key, "first.*"), used).select(*key, F.col("symbol").alias("_new_symbol"))
     out = per_key.join(symbols, key, "left")
     if existing is None:
         return out.select(*key, F.col("_new_symbol").alias("symbol"), F.col("last.msg_id").alias("latest_msg_id"),
@@ -238,20 +256,6 @@ def upsert_orders(headers: DataFrame, existing: DataFrame | None = None) -> Data
                       F.lit("N").alias("approved"), ids.alias("msg_ids"))
 
 
-def merge_orders(previous: DataFrame, headers: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Stored orders after further valid messages.
-
-    ``headers`` are headers of valid messages only; ``numbers`` gives each
-    (order number, buyer) its symbol.  An order carries its latest message by
-    arrival."""
-    key = ["order_number", "buyer"]
-    new = headers.join(numbers.select(*key, "symbol"), key).select(
-        *key, "symbol", F.struct("received_at", "msg_id", "order_type").alias("latest"))
-    old = previous.select(*key, "symbol", F.struct("received_at", "msg_id", "order_type").alias("latest"))
-    return (old.unionByName(new).groupBy(*key).agg(F.max("symbol").alias("symbol"), F.max("latest").alias("latest"))
-            .select(*key, "symbol", "latest.*"))
-
-
 def finalise_lines(headers: DataFrame, items: DataFrame, commodities: DataFrame) -> DataFrame:
     """Line values of imported lines and the header discount spread over
     them pro rata, the rounding remainder on the last line of the order."""
@@ -412,6 +416,13 @@ def customer_messages(messages: DataFrame, msg_type: str) -> DataFrame:
 NEW_SYMBOL_PREFIX = "NKKX"
 
 
+def last_customer(symbols: DataFrame) -> DataFrame:
+    """The symbol in use with the highest number, as one row; NULL if there is none."""
+    number = F.substr("symbol", F.lit(len(NEW_SYMBOL_PREFIX) + 1)).try_cast("decimal(38,0)")
+    own = F.col("symbol").rlike(f"^{NEW_SYMBOL_PREFIX}[0-9]+$")
+    return symbols.agg(F.max_by("symbol", F.when(own, number)).alias("symbol"))
+
+
 def import_new_customers(fields: DataFrame, contractors: DataFrame, sales_reps: DataFrame) -> DataFrame:
     """New customers with symbols ``NKKX<n>`` numbered on from the highest
     such symbol in use, in message order, and the rep's district.

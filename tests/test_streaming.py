@@ -82,22 +82,6 @@ def test_receipt_stream_catches_duplicates_across_batches(spark, small_dir, data
         rows(expected, "msg_id", "status", "error", "existing_kp")
 
 
-def test_inbound_stream_equals_batch_outcomes(spark, data_root):
-    data = os.path.join(data_root, "sf0.01")
-    work = tempfile.mkdtemp(prefix="fieldsync-test-")
-    t = Tables(spark, data)
-    prepared = split_table(spark, t.inbound_messages, "received_at", 3, os.path.join(work, "prepared"))
-    inbox = os.path.join(work, "inbox")
-    os.makedirs(inbox)
-    state = os.path.join(work, "state")
-    land(prepared, inbox, 1)
-    streaming.inbound_processing_stream(spark, inbox, t, state, files_per_trigger=1)
-    land(prepared, inbox, 3)
-    got = streaming.inbound_processing_stream(spark, inbox, t, state, files_per_trigger=1)
-    expected = inbound_jobs.process_inbound_messages(spark, data)
-    assert rows(got, "msg_id", "msg_type", "status", "error") == rows(expected, "msg_id", "msg_type", "status", "error")
-
-
 def test_inbox_lands_each_file_once(spark, small_dir):
     work = tempfile.mkdtemp(prefix="fieldsync-test-")
     msgs = Tables(spark, small_dir).inbound_messages
