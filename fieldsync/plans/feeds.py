@@ -2,8 +2,9 @@
 
 Every feed is a function of DataFrames returning one row per document; list
 columns hold the child rows.  A feed given ``keys`` (a DataFrame of dirty
-business keys) restricts its driving table by a semi-join before any child
-list is built, so an incremental export reads children only of dirty rows.
+business keys) restricts its driving table and its child tables by semi-joins
+before any child list is built.  Few keys are sent to the scans, so the child
+tables are not shuffled.
 
 Amounts are printed with :func:`fieldsync.functions.columns.format_decimal`.
 """
@@ -31,10 +32,12 @@ def _restrict(df: DataFrame, keys: DataFrame | None, col: str = "id") -> DataFra
 
 # ---------------------------------------------------------------- invoices
 
-def invoice_payments_total(settlements: DataFrame) -> DataFrame:
+def invoice_payments_total(settlements: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
     """Amount paid per receivable symbol: payments (P, Z) summed over every
-    receivable carrying the symbol.  ``(symbol, paid)``."""
+    receivable carrying the symbol.  ``(symbol, paid)``, of ``symbols`` if given."""
     recv = settlements.select(F.col("id").alias("receivable_id"), F.col("symbol"))
+    if symbols is not None:
+        recv = recv.join(symbols, "symbol", "left_semi")
     pays = (settlements.where(F.col("doc_type").isin(*PAYMENT_TYPES) & F.col("receivable_id").isNotNull())
             .select("receivable_id", "paid_amount"))
     return (pays.join(recv, "receivable_id")
@@ -52,7 +55,7 @@ def feed_invoices(sales_invoices: DataFrame, invoice_lines: DataFrame, settlemen
     """
     inv = _restrict(sales_invoices, keys).where(
         (F.col("approved") == "T") & F.col("doc_type").isin("FS", "KS"))
-    paid = invoice_payments_total(settlements)
+    paid = invoice_payments_total(settlements, None if keys is None else inv.select("symbol"))
     inv = (inv.join(paid, "symbol", "left")
            .withColumn("paid", F.coalesce(F.col("paid"), F.lit(0).cast("decimal(28,4)"))))
     lines = (invoice_lines.where(F.col("line_type").isin("N", "P"))
@@ -87,7 +90,7 @@ def feed_invoice_payments(settlements: DataFrame, keys: DataFrame | None = None)
     another) with the payments made on them, oldest first."""
     recv = _restrict(settlements, keys).where(
         F.col("doc_type").isin("FAK", "KOR") & (F.col("amount_left") > 0) & F.col("parent_id").isNull())
-    pays = settlements.where((F.col("doc_type") == "P") & F.col("receivable_id").isNotNull()
+    pays = _restrict(settlements, keys, "receivable_id").where((F.col("doc_type") == "P") & F.col("receivable_id").isNotNull()
                              & F.col("paid_amount").isNotNull())
     fields = [F.col("symbol"), F.col("doc_date"), format_decimal("paid_amount", 2).alias("amount")]
     order = [F.col("doc_date"), F.col("symbol"), F.col("paid_amount")]
@@ -104,7 +107,7 @@ def feed_commodities(commodities: DataFrame, prices: DataFrame, as_of="2025-12-3
     """Items with their availability bitmask (c01, ec, offered, saleable),
     minimum stock at warehouse 500, current list prices tied to no customer
     or group, and minimum prices in force on ``as_of``."""
-    items = _restrict(commodities, keys)
+    items, prices = _restrict(commodities, keys), _restrict(prices, keys, "item_id")
     list_prices = prices.where((F.col("is_current") == "T") & (F.col("for_sale") == "T")
                                & F.col("customer_id").isNull() & F.col("receiver_group").isNull()
                                & F.col("product_group_id").isNull())

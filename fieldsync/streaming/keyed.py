@@ -76,6 +76,12 @@ class KeyedTables:
         rows.write.mode("overwrite").parquet(self._path(table, self.batch_id))
         return self.spark.read.schema(rows.schema).parquet(self._path(table, self.batch_id))
 
+    def previous(self, table: str, schema: str) -> DataFrame:
+        """What the batch before this one has added to a table."""
+        if self.batch_id < 1:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._path(table, self.batch_id - 1))
+
     def commit(self) -> None:
         """Make this batch's buckets the current ones, for all tables at once."""
         rows = [(table, bucket, version) for table, held in self.current.items() for bucket, version in held.items()]

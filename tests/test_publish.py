@@ -11,8 +11,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from fieldsync.jobs import publish
 from fieldsync.operators.queue import assign_batches
-from fieldsync.plans import export
+from fieldsync.plans import capture, export
+from fieldsync.sources.tables import Tables
 
 ROW_SCHEMA = ("id long, symbol string, doc_date date, note string, "
               "lines array<struct<ordinal:int, item_name:string, quantity:string>>, batch long")
@@ -88,3 +90,56 @@ def test_a_struct_without_values_gives_no_element(spark):
     got = {r.id: r.x for r in rows.select("id", export.render_rows(rows, "CUSTOMER").alias("x")).collect()}
     assert "<CITY>Lublin</CITY>" in got[1]
     assert "ADDRESS" not in got[2] + got[3]
+
+
+def test_a_second_export_publishes_only_later_changes(spark, data_root, monkeypatch):
+    data = os.path.join(data_root, "sf0.001")
+    changes = Tables(spark, data).row_changes
+    middle = changes.agg(F.expr("percentile(seq, 0.5)").cast("long")).first()[0]
+    state = tempfile.mkdtemp(prefix="fieldsync-test-")
+
+    def run():
+        result = publish.export_invoices(spark, data, state)
+        return {r.key for r in result.documents.collect()}, {r.key for r in result.queue.collect()}
+
+    def keys(part):
+        return {r.key for r in capture.pending_queue(part).where("feed = 'INVOICES'").collect()}
+
+    with monkeypatch.context() as early:
+        early.setattr(Tables, "row_changes", changes.where(F.col("seq") <= middle), raising=False)
+        first, left = run()
+        assert first and first <= keys(changes.where(F.col("seq") <= middle)) and not left
+        assert run() == (set(), set())
+    with monkeypatch.context() as failing:
+        # a failed write publishes nothing and keeps the keys
+        def fail(*args, **kwargs):
+            raise OSError("made up for the test")
+
+        failing.setattr(export, "write_documents", fail)
+        second, left = run()
+        assert second <= left == keys(changes.where(F.col("seq") > middle))
+    assert run() == (second, set())
+    assert run() == (set(), set())
+
+
+def test_stock_keys_without_a_lot_leave_the_queue(spark, data_root):
+    state = tempfile.mkdtemp(prefix="fieldsync-test-")
+    data = os.path.join(data_root, "sf0.001")
+    assert publish.export_stock(spark, data, state).queue.isEmpty()
+    assert publish.export_stock(spark, data, state).documents.isEmpty()
+
+
+def test_few_dirty_invoices_do_not_shuffle_all_settlements(spark, data_root):
+    from fieldsync.plans import feeds
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    keys = t.sales_invoices.where("approved = 'T' and doc_type = 'FS'").select(F.col("id").alias("key")).limit(3)
+    some = feeds.feed_invoices(t.sales_invoices, t.invoice_lines, t.settlements, keys=keys)
+    some.collect()
+    ran = some._jdf.queryExecution().executedPlan().toString()
+    final = ran[ran.index("Final Plan"):ran.index("Initial Plan")]
+    # every join that reads settlements is a broadcast join: the payments stay where they are scanned
+    assert "SortMergeJoin" not in final and "LeftSemi" in final
+    whole = feeds.feed_invoices(t.sales_invoices, t.invoice_lines, t.settlements)
+    assert sorted(map(str, some.collect())) == sorted(map(str, whole.join(
+        some.select("id"), "id", "left_semi").select(*some.columns).collect()))
