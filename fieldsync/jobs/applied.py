@@ -20,13 +20,17 @@ from fieldsync.session import scratch_path
 from fieldsync.sources.files import write_files
 
 
-def apply_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders after all valid order and cancellation messages; the order lines are written beside them."""
-    p = Inbound(spark, data_dir)
+def _orders_and_lines(spark: SparkSession, p: Inbound) -> tuple[DataFrame, DataFrame]:
+    """The orders that the messages leave, with ``latest_msg_id``, and the lines of all order messages."""
     finalised = inbound.finalise_lines(p.headers, p.items, p.t.commodities)
     lines = write_table(spark, applying.order_lines(p.items, finalised, p.t.commodities), "message-lines")
-    orders = write_table(spark, applying.orders_after(
-        p.headers, p.outcomes, p.upserted, p.t.order_templates, lines, p.cancellations), "orders")
+    return write_table(spark, applying.orders_after(
+        p.headers, p.outcomes, p.upserted, p.t.order_templates, lines, p.cancellations), "orders"), lines
+
+
+def apply_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders after all valid order and cancellation messages; the order lines are written beside them."""
+    orders, lines = _orders_and_lines(spark, Inbound(spark, data_dir))
     write_table(spark, lines.join(orders.select("order_number", "buyer", "symbol", "latest_msg_id"),
                                   lines["msg_id"] == orders["latest_msg_id"]).drop("latest_msg_id"), "order-lines")
     return orders.drop("latest_msg_id")
@@ -63,6 +67,40 @@ WHERE h.k = 1
 """
 
 
+def reserve_stock_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free stock reserved for all open order lines, first come first served; no lot is promised twice."""
+    p = Inbound(spark, data_dir)
+    orders, lines = _orders_and_lines(spark, p)
+    open_lines = applying.open_lines(orders, lines, p.headers, p.t.commodities)
+    return write_table(spark, applying.reserve_lots(open_lines, p.t.stock_lots), "reservations")
+
+
+RESERVE_STOCK_LOTS_SQL = f"""
+WITH o AS (SELECT order_number, buyer FROM ({APPLY_ORDER_MESSAGES_SQL}) a WHERE cancelled = 'N'),
+latest AS (
+  SELECT h.msg_id, m.received_at,
+         row_number() OVER (PARTITION BY h.order_number, h.buyer ORDER BY m.received_at DESC, m.msg_id DESC) AS k
+  FROM ({PARSE_ORDER_HEADERS_SQL}) h JOIN inbound_messages m ON m.msg_id = h.msg_id
+  JOIN o ON o.order_number = h.order_number AND o.buyer = h.buyer
+  JOIN ({PROCESS_INBOUND_MESSAGES_SQL}) d ON d.msg_id = h.msg_id AND d.status = 'PROCESSED'
+  WHERE h.delivery_date IS NOT NULL
+    AND h.pattern IN (SELECT code FROM order_templates WHERE sales_point IS NOT NULL)),
+item AS (SELECT index_code, max(id) AS id FROM commodities GROUP BY index_code),
+d AS (SELECT f.msg_id, f.pos, item.id AS item_id, i.quantity,
+             sum(i.quantity) OVER (PARTITION BY item.id ORDER BY l.received_at, f.msg_id, f.pos) AS until
+      FROM ({FINALISE_ORDERS_SQL}) f JOIN latest l ON l.msg_id = f.msg_id AND l.k = 1
+      JOIN ({PARSE_ORDER_ITEMS_SQL}) i ON i.msg_id = f.msg_id AND i.pos = f.pos
+      JOIN item ON item.index_code = i.seller_item_id
+      WHERE i.quantity > 0),
+s AS (SELECT id, item_id, warehouse_code, available_qty,
+             sum(available_qty) OVER (PARTITION BY item_id ORDER BY id) AS until
+      FROM stock_lots WHERE available_qty > 0)
+SELECT d.msg_id, d.pos, s.id AS lot_id, s.item_id, s.warehouse_code,
+       CAST(least(d.until, s.until) - greatest(d.until - d.quantity, s.until - s.available_qty) AS DECIMAL(38,4)) AS quantity
+FROM d JOIN s ON s.item_id = d.item_id AND s.until > d.until - d.quantity AND d.until > s.until - s.available_qty
+"""
+
+
 def apply_customer_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after new-customer and customer-update messages."""
     p = Inbound(spark, data_dir)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldsync.operators.allocation import allocate_in_order, running_ends
+from fieldsync.operators.ordering import hour_bucket
 from fieldsync.plans.inbound import CASH_PAYMENT_METHODS, CUSTOMER_UPDATE_FIELDS
 
 CASH_ON_DELIVERY = "POBR"
@@ -71,6 +73,33 @@ def orders_after(headers: DataFrame, outcomes: DataFrame, numbered: DataFrame, t
         F.coalesce("_cancelled", F.lit("N")).alias("cancelled"), "latest_msg_id")
 
 
+def open_lines(orders: DataFrame, lines: DataFrame, headers: DataFrame, commodities: DataFrame) -> DataFrame:
+    """Order lines that still need stock: ``msg_id``, ``pos``, ``received_at``,
+    ``item_id`` and ``quantity`` above 0, of orders that are not cancelled.
+
+    A line's item is the one with its code, the highest id if codes repeat."""
+    items = commodities.groupBy(F.col("index_code").alias("seller_item_id")).agg(F.max("id").alias("item_id"))
+    active = orders.where("cancelled = 'N'").select(F.col("latest_msg_id").alias("msg_id"))
+    return (lines.where("quantity > 0").join(active, "msg_id", "left_semi")
+            .join(headers.select("msg_id", "received_at"), "msg_id").join(items, "seller_item_id")
+            .select("msg_id", "pos", "received_at", "item_id", "quantity"))
+
+
+def reserve_lots(lines: DataFrame, stock_lots: DataFrame) -> DataFrame:
+    """What each line takes from which lot, first come first served.
+
+    Lines of an item are served by arrival, then position; its lots with free
+    stock are used up by id.  ``lines`` as from :func:`open_lines`."""
+    demand = running_ends(lines, ["item_id"], [F.col("received_at"), F.col("msg_id"), F.col("pos")],
+                          hour_bucket("received_at"), "quantity").withColumn("demand", F.struct("msg_id", "pos"))
+    lots = stock_lots.where("available_qty > 0").select("item_id", "id", "warehouse_code", "available_qty")
+    supply = running_ends(lots, ["item_id"], [F.col("id")], F.floor(F.col("id") / 10_000), "available_qty").withColumn(
+        "supply", F.struct("id", "item_id", "warehouse_code"))
+    return allocate_in_order(demand, supply, "item_id").select(
+        "demand.msg_id", "demand.pos", F.col("supply.id").alias("lot_id"), "supply.item_id", "supply.warehouse_code",
+        "quantity")
+
+
 # ``from_update``: the row comes from an update that no customer has matched so far.
 CUSTOMER_SCHEMA = ("id long, symbol string, name string, short_name string, tin string, city string, street string, "
                    "postcode string, phone string, email string, credit_limit decimal(18,4), pays_vat string, "
