@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,17 @@ def small_side(df: DataFrame, rows: int, row_bytes: int) -> DataFrame:
     return F.broadcast(df) if rows * row_bytes <= BROADCAST_BYTES else df
 
 
+def first_connected(linked: np.ndarray) -> np.ndarray:
+    """Per row of a symmetric matrix of links, the first row that it is connected with."""
+    first = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        reach = np.array([i]) if first[i] < 0 else np.empty(0, int)
+        while len(reach):
+            first[reach] = i
+            reach = np.flatnonzero(linked[reach].any(axis=0) & (first < 0))
+    return first
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 

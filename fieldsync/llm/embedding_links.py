@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldsync.llm.common import small_side, stored
+from fieldsync.llm.common import first_connected, small_side, stored
 from fieldsync.llm.near_duplicates import components
 
 SIMILAR = 0.9
@@ -112,17 +112,6 @@ def _possible(group: pd.DataFrame) -> pd.DataFrame:
     return group.loc[found, ["table", "cell", "lo", "hi", "part", "node"]]
 
 
-def _joined(linked: np.ndarray) -> np.ndarray:
-    """Per row of a symmetric matrix of links, the first row that it is connected with."""
-    first = np.full(len(linked), -1)
-    for i in range(len(linked)):
-        reach = np.array([i]) if first[i] < 0 else np.empty(0, int)
-        while len(reach):
-            first[reach] = i
-            reach = np.flatnonzero(linked[reach].any(axis=0) & (first < 0))
-    return first
-
-
 def _linked(group: pd.DataFrame) -> pd.DataFrame:
     """Links of a cell's members, compared exactly; pairs that share an earlier table's cell count there."""
     table, one = int(group["table"].iloc[0]), group["lo"].iloc[0] == group["hi"].iloc[0]
@@ -137,7 +126,7 @@ def _linked(group: pd.DataFrame) -> pd.DataFrame:
             near &= cells[rows, t, None] != cells[:, t]
         linked[rows] = near
     nodes = group["node"].to_numpy()
-    return pd.DataFrame({"node": nodes, "n_links": linked @ copies, "other": nodes[_joined(linked)]})[linked.any(axis=1)]
+    return pd.DataFrame({"node": nodes, "n_links": linked @ copies, "other": nodes[first_connected(linked)]})[linked.any(axis=1)]
 
 
 def link_embeddings(embeddings: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ the full sets.
 
 Groups of any size stay spread over the cluster: equal sets are merged first, a
 bucket's members are compared with the bucket's leader rather than with each
-other, and members that this leaves apart are joined exactly over their rarest
-shingles.
+other, and members that this leaves apart are compared exactly, in blocks of
+texts that share rare shingles.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsync.llm.common import SPACE_GAP, lower_ascii, small_side, stored, words_of
+from fieldsync.llm.common import SPACE_GAP, first_connected, lower_ascii, small_side, stored, words_of
 
 SHINGLE = 5
 # Two sets are linked from this percentage of their union on.
 SIMILAR = 75
+BLOCK = 1024         # texts that are compared at once
 BINS = 128
 BAND_ROWS = 4  # a pair at the limit misses all 32 bands once in 200,000 times
 
@@ -165,40 +166,63 @@ def _open_members(shared: DataFrame, labels: DataFrame) -> DataFrame:
                   .select("doc_id", "component").distinct(), "open-members")
 
 
-def _rest_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of different components that can still be similar, found exactly.
+def _block_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Links among up to two blocks of texts, from the counts of shingles that each two have in common."""
+    sets, part = block["shingles"].to_list(), block["part"].to_numpy()
+    size = np.array([len(s) for s in sets])
+    _, place, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), size)[seen[place] > 1]
+    _, column = np.unique(place[seen[place] > 1], return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for start in range(0, column[-1] + 1 if len(column) else 0, 4096):
+        some = slice(*np.searchsorted(column, [start, start + 4096]))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[row[some], column[some] - start] = 1
+        common += holds @ holds.T
+    linked = 100 * common >= SIMILAR * (size[:, None] + size - common)
+    linked &= (part[:, None] != part) if block["lo"].iloc[0] != block["hi"].iloc[0] else ~np.eye(len(sets), dtype=bool)
+    ids = block["doc_id"].to_numpy()
+    return pd.DataFrame({"a": ids, "b": ids[first_connected(linked)]})[linked.any(axis=1)]
+
+
+def _rest_links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that leaders have missed, found exactly.
 
     Sort the shingles of every set from rare to usual. Two similar sets share one
-    among the first quarter of the larger set and the first seventh of the
-    smaller one, since few of its shingles can be missing from the other.
+    among the first quarter of the larger set, since few of its shingles can be
+    missing from the other. Texts that such shingles connect form a group. All
+    texts of a group are compared in blocks, by one product of matrices each, so
+    a group of any size is spread over tasks and no pairs are written.
     ``members`` has ``doc_id`` and ``component``.
     """
-    def exploded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, component, words in zip(batch["doc_id"], batch["component"], batch["words"]):
-                s = shingle_set(words).view(np.int64)
-                yield pd.DataFrame({"doc_id": doc_id, "component": component, "n": len(s), "shingle": s})
+            yield batch[["doc_id", "component"]].assign(
+                shingles=pd.Series([shingle_set(w).view(np.int64) for w in batch["words"]], batch.index, dtype=object))
 
     sets = stored(_word_hashes(texts.join(members, "doc_id"), "doc_id", "component").mapInPandas(
-        exploded, "doc_id long, component long, n long, shingle long"), "open-sets")
-    # Shingles that stand in the same documents lead to the same pairs: one key serves them all.
-    usual = sets.groupBy("shingle").agg(
-        F.count("*").alias("texts"), F.min("component").alias("lo"), F.max("component").alias("hi"),
-        F.xxhash64(F.bit_xor(F.xxhash64("doc_id")), F.bit_xor(F.xxhash64(F.lit(1), "doc_id")), F.count("*")).alias("key"))
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("texts", "key", "shingle"))
-
-    def first(share: int, of: int):  # shingles that are searched when at least this share must be common
-        return F.col("n") - F.expr(f"(n * {share} + {of - 1}) div {of}") + 1
-
-    rare = (sets.join(usual, "shingle").withColumn("rank", rank).where("lo <> hi")
-            .where(F.col("rank") <= first(SIMILAR, 100)).groupBy("doc_id", "component", "n", "key")
-            .agg((F.min("rank") <= first(2 * SIMILAR, 100 + SIMILAR)).alias("early")))
+        shingled, "doc_id long, component long, shingles array<long>").withColumn(
+        "text", F.monotonically_increasing_id()), "open-sets")
+    each = sets.select("text", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    usual = each.groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("text").alias("first"))
+    rank = F.row_number().over(Window.partitionBy("text").orderBy("texts", "shingle"))
+    searched = F.col("n") - F.expr(f"(n * {SIMILAR} + 99) div 100") + 1
+    rare = (each.join(usual, "shingle").withColumn("rank", rank).where(F.col("rank") <= searched)
+            .where("lo <> hi").select("text", "shingle").distinct())
     rare = stored(rare, "rare-shingles")
-    smaller = rare.where("early").select(F.col("doc_id").alias("b"), F.col("component").alias("other"),
-                                         F.col("n").alias("m"), "key")
-    return (rare.withColumnRenamed("doc_id", "a").join(smaller, "key")
-            .where("component <> other and (m < n or m = n and b < a)").where(F.col("m") * 100 >= F.col("n") * SIMILAR)
-            .select("a", "b").distinct())
+    leaders = rare.groupBy("shingle").agg(F.min("text").alias("b"))
+    groups = components(rare.withColumnRenamed("text", "a").join(leaders, "shingle").where("a <> b").select("a", "b").distinct())
+
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    placed = (sets.drop("component").join(groups.withColumnRenamed("id", "text"), "text").join(sizes, "component")
+              .withColumn("part", F.pmod(F.xxhash64("text"), F.col("parts")).cast("int"))
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+              .withColumns({"lo": F.least("part", "with"), "hi": F.greatest("part", "with")}))
+    return stored(placed.groupBy("component", "lo", "hi").applyInPandas(_block_links, "a long, b long")
+                  .where("a <> b").distinct(), "rest-links")
 
 
 def link_documents(documents: DataFrame) -> DataFrame:
@@ -225,7 +249,8 @@ def link_documents(documents: DataFrame) -> DataFrame:
 
     ids = stored(pairs.select("doc_id").union(pairs.select("leader")).distinct(), "candidate-ids")
     n_ids = ids.count()
-    texts = stored(documents.select("doc_id", "text").join(small_side(ids, n_ids, 16), "doc_id", "left_semi"),
+    texts = documents.select("doc_id", "text").join(small_side(ids, n_ids, 16), "doc_id", "left_semi")
+    texts = stored(texts.withColumn("same", F.xxhash64("text")).dropDuplicates(["doc_id", "same"]).drop("same"),
                    "candidate-texts")
     # The partner in most buckets first: it links nearly every member of a group.
     best = pairs.groupBy(F.col("doc_id").alias("a")).agg(
@@ -242,7 +267,7 @@ def link_documents(documents: DataFrame) -> DataFrame:
     # Members of one bucket that are still apart have only been compared with its leader.
     rest = _open_members(shared, labels)
     if not rest.isEmpty():
-        more = _confirmed(_rest_pairs(rest, texts), texts)
+        more = _rest_links(rest, texts)
         if not more.isEmpty():
             labels = components(links.union(more))
 

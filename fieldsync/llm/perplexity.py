@@ -149,7 +149,7 @@ def score_perplexity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     folder = scratch_path(spark, "texts")
     marked = documents.select("doc_id", "lang", "text").join(small_side(trusted, trusted.count(), 16), "doc_id", "left")
     marked = marked.withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    marked.write.option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
+    marked.write.option("maxRecordsPerFile", FILE_ROWS).option("compression", "zstd").parquet(folder)
     names = sorted(os.path.basename(f) for f in spark.read.schema(marked.schema).parquet(folder).inputFiles())
     files = spark.createDataFrame([(i, f"{folder}/{name}") for i, name in enumerate(names)], "file long, path string")
 

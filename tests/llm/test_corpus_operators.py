@@ -131,7 +131,7 @@ def test_links_match_all_pairs(documents, texts):
     assert kept.where("doc_id is not null").count() == len(set(group.values()))
 
 
-def test_rest_search_finds_every_similar_pair(spark):
+def test_rest_search_joins_every_similar_pair(spark):
     rng = random.Random(3)
     base = _sentence(rng, 120).split()
     rows = []
@@ -145,7 +145,13 @@ def test_rest_search_finds_every_similar_pair(spark):
                if 100 * len(shingles[a] & shingles[b]) >= 75 * len(shingles[a] | shingles[b])}
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     members = docs.selectExpr("doc_id", "doc_id as component")
-    assert similar <= {frozenset((r["a"], r["b"])) for r in near_duplicates._rest_pairs(members, docs).collect()}
+    low = list(range(40))
+    for _ in low:
+        for pair in similar:
+            low = [min(low[i] for i in pair) if k in pair else v for k, v in enumerate(low)]
+    links = near_duplicates._rest_links(members, docs)
+    found = {r["id"]: r["component"] for r in near_duplicates.components(links).collect()}
+    assert [found.get(i, i) for i in range(40)] == low
 
 
 def test_sketches_agree_as_often_as_sets_are_similar():
