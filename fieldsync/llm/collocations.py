@@ -124,7 +124,7 @@ def _count(tokens: DataFrame, size: int, least: int, frequent: DataFrame, opened
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gap = np.zeros(1, np.int64)
-        for batch in batches:
+        for batch in (some.iloc[at:at + 4 * _TEXTS] for some in batches for at in range(0, len(some), 4 * _TEXTS)):
             for lang, texts in batch.groupby("lang", sort=False)["tokens"]:
                 whole = np.concatenate([part for text in texts for part in (text, gap)])
                 for start in range(0, len(whole) - size + 1, _TOKENS):
