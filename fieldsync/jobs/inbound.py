@@ -460,10 +460,13 @@ RESERVATION_SCHEMA = "id long, task_id string, reserved decimal(18,4), picked de
 
 
 def feed_order_patterns(spark: SparkSession, data_dir: str, template_type: str = "ZS") -> DataFrame:
-    """Sales-order templates (type ZS) named by order messages."""
-    t = inbound.order_templates(Inbound(spark, data_dir).headers)
-    return t.where(F.col("code") == template_type).select(
-        "code", F.col("code").alias("name"), F.lit("T").alias("active"), "orders", "last_used")
+    """Order templates of a type (sales orders: ZS), with the number of order
+    messages that name their code and the time of the last one."""
+    p = Inbound(spark, data_dir)
+    templates = p.t.order_templates.where(F.col("template_type") == template_type)
+    return (templates.join(inbound.order_templates(p.headers), "code", "left")
+            .select("id", "code", "name", F.col("is_active").alias("active"),
+                    F.coalesce("orders", F.lit(0)).alias("orders"), "last_used"))
 
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:

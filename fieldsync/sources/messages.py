@@ -91,10 +91,13 @@ def root_name(body: Column) -> Column:
 
 
 def single_root(body: Column) -> Column:
-    """The document under the root ``message``, which only parses if the
-    document has one root; NULL when no root element spans the whole text."""
+    """The document under a root of our own, which only parses if the document
+    has one root; NULL when no root element spans the whole text.
+
+    The root is named by the text's hash, so the text can't close it."""
     inside = F.nullif(F.regexp_extract(body, _DOCUMENT, 2), F.lit(""))
-    return F.coalesce(F.concat(F.lit("<message"), inside, F.lit("</message>")),
+    name = F.concat(F.lit("m"), F.md5(body))
+    return F.coalesce(F.concat(F.lit("<"), name, inside, F.lit("</"), name, F.lit(">")),
                       F.when(body.rlike(_EMPTY_DOCUMENT), F.lit("<message/>")))
 
 

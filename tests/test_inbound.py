@@ -254,3 +254,18 @@ def test_customer_updates_take_newest_non_empty_value(spark):
     ])
     rows = inbound.update_customers(inbound.customer_messages(m, "CUSTOMER_DATA")).collect()
     assert [(r.symbol, r.name, r.city, r.message_count, r.pays_vat) for r in rows] == [("M1", "New", "Ci", 2, "T")]
+
+
+def test_a_text_can_not_close_the_root_that_it_is_parsed_under(spark):
+    rows = [(1, "<Order></message><message></Order>"), (2, "<Order><message></message></Order>"), (3, "<Order/>")]
+    found = inbound.route_by_root(spark.createDataFrame(rows, "msg_id long, body string")).collect()
+    assert {r.msg_id: r.well_formed for r in found} == {1: False, 2: True, 3: True}
+
+
+def test_order_patterns_are_the_templates_of_their_type(spark, data_root):
+    from fieldsync.jobs.inbound import feed_order_patterns
+    from fieldsync.sources.tables import Tables
+
+    folder = f"{data_root}/sf0.001"
+    want = {(r.id, r.code, r.name) for r in Tables(spark, folder).order_templates.where("template_type = 'ZS'").collect()}
+    assert {(r.id, r.code, r.name) for r in feed_order_patterns(spark, folder).collect()} == want and len(want) > 1

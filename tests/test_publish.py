@@ -143,3 +143,12 @@ def test_few_dirty_invoices_do_not_shuffle_all_settlements(spark, data_root):
     whole = feeds.feed_invoices(t.sales_invoices, t.invoice_lines, t.settlements)
     assert sorted(map(str, some.collect())) == sorted(map(str, whole.join(
         some.select("id"), "id", "left_semi").select(*some.columns).collect()))
+
+
+def test_lists_of_empty_entries_give_no_element(spark):
+    rows = spark.createDataFrame(
+        [(1, [("", None), (None, [])], ["", None]), (2, [("x", [("", 1), ("", None)]), (None, None)], ["a", ""]), (3, [], None)],
+        "id long, lines array<struct<name:string, parts:array<struct<code:string, n:int>>>>, notes array<string>")
+    got = {r.id: "".join(r.x.split()) for r in rows.select("id", export.render_rows(rows, "ROW").alias("x")).collect()}
+    assert got[1] == "<ROW><ID>1</ID></ROW>" and got[3] == "<ROW><ID>3</ID></ROW>"
+    assert got[2].count("<LINE>") == 1 and got[2].count("<N>1</N>") == 1 and got[2].count("<NOTE>a</NOTE>") == 1
