@@ -459,11 +459,19 @@ def update_customers(fields: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- outcomes
 
 def inbox_log(messages: DataFrame) -> DataFrame:
-    """Landed files: READY when the body has content, else ERROR."""
+    """Landed files: READY when the body has content, else ERROR.
+
+    Where ``file_bytes`` tells that a file without a body is not empty, its
+    text could not be read."""
     landed = messages.where(F.col("file_name").contains(".xml"))
     empty = F.coalesce(F.length("body"), F.lit(0)) == 0
+    reason = F.lit("EMPTY_FILE")
+    if "file_bytes" in messages.columns:
+        reason = F.when(F.col("file_bytes") > 0, "NOT_UTF8").otherwise(reason)
+        landed = landed.withColumn("_reason", reason).drop("file_bytes")
+        reason = F.col("_reason")
     return landed.select("*", F.when(empty, "ERROR").otherwise("READY").alias("status"),
-                         F.when(empty, "EMPTY_FILE").alias("error"))
+                         F.when(empty, reason).alias("error")).drop("_reason")
 
 
 def message_outcomes(taken: DataFrame, order_errors: DataFrame, cancel_status: DataFrame,

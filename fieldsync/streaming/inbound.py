@@ -121,11 +121,16 @@ def process_batch(batch: DataFrame, batch_id: int, tables: Tables, state_dir: st
 
 def inbound_processing_stream(spark: SparkSession, inbox_path: str, tables: Tables, state_dir: str,
                               files_per_trigger: int | None = None) -> DataFrame:
-    """Process everything that has arrived and return the outcomes of all messages so far."""
-    run_stream(read_table_stream(spark, inbox_path, files_per_trigger),
-               lambda batch, batch_id: process_batch(batch, batch_id, tables, state_dir),
+    """Process everything that has arrived in a table and return the outcomes of all messages so far."""
+    return process_stream(read_table_stream(spark, inbox_path, files_per_trigger), tables, state_dir)
+
+
+def process_stream(messages: DataFrame, tables: Tables, state_dir: str) -> DataFrame:
+    """As :func:`inbound_processing_stream`, for any stream of messages, such as
+    that of :func:`fieldsync.sources.files.inbox_files_stream`."""
+    run_stream(messages, lambda batch, batch_id: process_batch(batch, batch_id, tables, state_dir),
                os.path.join(state_dir, "checkpoint"))
-    return read_all(spark, state_dir, "outcomes", OUTCOME_SCHEMA)
+    return read_all(messages.sparkSession, state_dir, "outcomes", OUTCOME_SCHEMA)
 
 
 def orders_now(spark: SparkSession, state_dir: str) -> DataFrame:
