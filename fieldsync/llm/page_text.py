@@ -46,6 +46,17 @@ FURNITURE_WORDS = frozenset(
     "cookie cookies copyright disqus footer gdpr legal login masthead menu modal nav navbar navigation newsletter "
     "notice notices pagination pager popup promo promoted promotion related replies respond search share sharing "
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+# An element that one of these words names too is the article if it holds most of the page's text, unless it holds comments.
+ARTICLE_WORDS = frozenset("article story post entry content body main text".split())
+COMMENT_WORDS = frozenset("comment comments comentarios disqus respond replies".split())
+# Elements whose closing tag may be left out: start tags that end them, and parents that end them.
+_LIST, _TABLE = frozenset("ul ol menu".split()), frozenset("table thead tbody tfoot".split())
+OPEN_ENDED = {
+    "p": (BLOCKS, BLOCKS - {"p"}), "li": (frozenset({"li"}), _LIST),
+    "dt": (frozenset({"dt", "dd"}), frozenset({"dl"})), "dd": (frozenset({"dt", "dd"}), frozenset({"dl"})),
+    "td": (frozenset({"td", "th", "tr"}), _TABLE | {"tr"}), "th": (frozenset({"td", "th", "tr"}), _TABLE | {"tr"}),
+    "tr": (frozenset({"tr"}), _TABLE),
+}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -56,22 +67,34 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     if _HIDDEN.search(attributes):
         return True
-    return any(word in FURNITURE_WORDS for hint in _HINT.findall(attributes)
-               for word in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", hint).lower()))
+    return not FURNITURE_WORDS.isdisjoint(_hints(attributes))
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """Lines of a page without its furniture: text, its characters inside links, and whether an article holds it."""
+def _hints(attributes: str) -> set[str]:
+    """The words in an element's class, id, role and label."""
+    return {word for hint in _HINT.findall(attributes)
+            for word in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", hint).lower())}
+
+
+def page_lines(html: str, spared: frozenset[int] = frozenset()) -> list[tuple[str, int, bool]]:
+    """Lines of a page without its furniture: text, its characters inside links, and whether an article or h1 holds it.
+
+    ``spared`` has the places of elements that are kept whatever they are called.
+    """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked: list[str] = []
     skipped: list[str] = []  # open elements from the outermost piece of furniture on
-    articles = links = at = 0
+    doubtful: dict[int, int] = {}  # characters in furniture that may be the article, by its place
+    articles = links = at = box = 0
+    heading = False
 
     def end_line() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text and not skipped:
-            lines.append((text, len(" ".join(unescape(" ".join(linked)).split())), articles > 0))
+            lines.append((text, len(" ".join(unescape(" ".join(linked)).split())), articles > 0 or heading))
+        elif text and box in doubtful:
+            doubtful[box] += len(text)
         parts.clear()
         linked.clear()
 
@@ -89,22 +112,34 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         elif tag == "br":
             parts.append(" ")
         closing, attributes = token[2] == "/", token[4]
+        if skipped and skipped[0] in OPEN_ENDED:
+            starts, parents = OPEN_ENDED[skipped[0]]
+            if tag not in skipped and tag in parents if closing else len(skipped) == 1 and tag in starts:
+                skipped.clear()
         if skipped:
             if closing and tag in skipped:
                 while skipped.pop() != tag:
                     pass
-            elif not closing and tag not in VOID and (tag == skipped[0] or tag in FURNITURE):
+            elif not closing and tag not in VOID and (
+                    tag == skipped[0] or tag in FURNITURE or skipped[0] in OPEN_ENDED and tag in _LIST | {"dl", "table"}):
                 skipped.append(tag)
-        elif not closing and tag not in VOID and _is_furniture(tag, attributes, articles > 0):
+        elif not closing and tag not in VOID and token.start() not in spared and _is_furniture(tag, attributes, articles > 0):
             end_line()
             skipped.append(tag)
+            box, words = token.start(), _hints(attributes)
+            if tag not in FURNITURE and words & ARTICLE_WORDS and not words & COMMENT_WORDS and not _HIDDEN.search(attributes):
+                doubtful[box] = 0
         elif tag in ("article", "main"):
             articles = max(0, articles + (-1 if closing else 1))
         elif tag == "a":
             links = 0 if closing else 1
+        elif tag == "h1":
+            heading = not closing
     parts.append(html[at:])
     end_line()
-    return lines
+    total = sum(len(text) for text, _, _ in lines) + sum(doubtful.values())
+    most = frozenset(place for place, n in doubtful.items() if 2 * n > total)
+    return page_lines(html, spared | most) if most else lines
 
 
 def main_text(html: str | None) -> str:
@@ -113,6 +148,15 @@ def main_text(html: str | None) -> str:
     lengths = [ARTICLE_WEIGHT * len(text) if article else 0 if inside >= LINK_SHARE * len(text) else len(text)
                for text, inside, article in lines]
     start, end = _surge_to_dive(lengths)
+    if sum(len(text) for text, _, article in lines[start:end] if article) >= SURGE:
+        # Short lines before and after a marked article, such as the site's name, are not part of it.
+        def apart(i: int) -> bool:
+            return not lines[i][2] and lengths[i] < SURGE
+
+        while apart(start):
+            start += 1
+        while apart(end - 1):
+            end -= 1
     return "\n".join(line[0] for line, n in zip(lines[start:end], lengths[start:end]) if n)
 
 

@@ -216,6 +216,28 @@ def test_page_text_keeps_a_body_outside_the_article_element():
     assert body.strip() in page_text.main_text(f"<body><div><p>{body}</p></div>{links}{card}</body>").split("\n")
 
 
+def test_page_text_goes_on_after_furniture_that_is_never_closed():
+    text = "A made-up report goes on after the advert, as reports do. " * 3
+    for advert in ("<p class='ad'>Buy now", "<ul><li class='ad'>Buy<ul><li>this</ul><li>Kept as an item of the list.</ul>",
+                   "<table><tr><td class='ad'>Buy<tr><td>Kept as an item of the list.</table>"):
+        lines = page_text.main_text(f"<body><div>{advert}<p>{text}</p><p>{text}</div></body>").split("\n")
+        assert lines == ["Kept as an item of the list."] * ("Kept" in advert) + [text.strip()] * 2
+
+
+def test_page_text_keeps_an_article_with_a_name_like_furniture():
+    text = "A made-up report on a new law, told in full. " * 5
+    page = f"<div>Site name</div><div class='article legal-news'><h1>Law</h1><p>{text}</p><div class='ad'>Buy</div></div>"
+    assert page_text.main_text(page).endswith(f"Law\n{text.strip()}")
+    comments = f"<article><p>{text}</p></article><div class='post-comments'><p>{'Long comment. ' * 60}</p></div>"
+    assert page_text.main_text(comments) == text.strip()
+
+
+def test_page_text_leaves_out_short_lines_beside_the_article():
+    text = "A made-up report of some length, in one block. " * 4
+    page = f"<div>Site name</div><h1>Title</h1><article><p>{text}</p><p>End.</p></article><div>Since 1999</div>"
+    assert page_text.main_text(page) == f"Title\n{text.strip()}\nEnd."
+
+
 def test_archives_return_every_page(spark):
     pages = [(1, "http://a.example/x?y=1", "<p>same é</p>"), (2, "http://b.example/", "<p>same é</p>"), (3, None, None),
              (4, "not a\nurl", ""), (5, "http://[bad", "x" * 300_000)]
