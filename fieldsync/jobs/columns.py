@@ -11,6 +11,7 @@ from fieldsync.functions.columns import (
 from fieldsync.jobs.sqlparts import fmt, packed
 from fieldsync.operators.trees import ancestor_closure, node_levels
 from fieldsync.plans import feeds
+from fieldsync.plans.prices import price_periods
 from fieldsync.sources.tables import Tables
 
 
@@ -193,3 +194,28 @@ SELECT i.id AS invoice_id, CAST(coalesce(r.n, 0) AS INTEGER) AS matches,
        CASE WHEN r.n = 1 THEN r.rid END AS receivable_id, coalesce(r.n, 0) > 1 AS quarantined
 FROM sales_invoices i LEFT JOIN r ON r.symbol = i.symbol
 """
+
+
+def resolve_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A calendar with exactly one list price per item, kind, currency and unit on any day."""
+    return price_periods(Tables(spark, data_dir).prices)
+
+
+# Every day is looked at on its own, up to the day after the last end; a price that holds there never ends.
+RESOLVE_PRICE_PERIODS_SQL = """
+WITH p AS (
+  SELECT *, dense_rank() OVER (ORDER BY item_id, price_kind, currency, unit) AS series FROM prices
+  WHERE for_sale = 'T' AND customer_id IS NULL AND receiver_group IS NULL AND product_group_id IS NULL
+    AND valid_from IS NOT NULL AND (valid_to IS NULL OR valid_to >= valid_from)),
+span AS (SELECT series, min(valid_from) AS lo, greatest(max(valid_from), max(valid_to) + 1) AS hi FROM p GROUP BY series),
+days AS (SELECT series, hi, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+held AS (
+  SELECT d.series, d.day, d.hi, arg_max(p.id, (p.valid_from, p.id)) AS id
+  FROM days d JOIN p ON p.series = d.series AND p.valid_from <= d.day AND (p.valid_to IS NULL OR p.valid_to >= d.day)
+  GROUP BY d.series, d.day, d.hi),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY series, id ORDER BY day) AS INTEGER) AS run FROM held)
+SELECT p.item_id, p.price_kind, p.currency, p.unit, min(r.day) AS date_from,
+       CASE WHEN max(r.day) < max(r.hi) THEN max(r.day) END AS date_to, p.id AS price_id, p.net_price, p.gross_price
+FROM runs r JOIN p ON p.id = r.id
+GROUP BY p.item_id, p.price_kind, p.currency, p.unit, p.id, p.net_price, p.gross_price, r.run
+"""
