@@ -35,7 +35,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # A set of phrases is sent to the workers as a bit table, which never outgrows this many 64-bit slots (16 MB).
 # Phrases that share a bit by chance are counted too, which costs time and changes no result.
 _MOST_SLOTS = 2**21
-_TEXTS, _TOKENS = 500, 2**19  # handled at once, which bounds a worker's memory
+_TEXTS, _TOKENS, _WORDS = 250, 2**18, 10_000  # handled at once, which bounds a worker's memory
 
 
 class _Numbers(dict):
@@ -71,8 +71,8 @@ def _tokenised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = list(ids)
     for lang, seen in counts.items():
         at = 2 + np.flatnonzero(seen[2:])
-        for start in range(0, len(at), 100_000):
-            some = at[start:start + 100_000]
+        for start in range(0, len(at), _WORDS):
+            some = at[start:start + _WORDS]
             yield pd.DataFrame({"lang": lang, "tokens": [hashes[i:i + 1] for i in some],
                                 "word": [names[i].decode() for i in some], "n": seen[some]})
 
