@@ -16,6 +16,7 @@ from fieldsync.session import scratch_path
 from fieldsync.sources.tables import Tables
 from fieldsync.streaming import inbound as streaming_inbound
 from fieldsync.streaming import jobs as streaming
+from fieldsync.streaming.queue import pending_queue_stream
 
 
 def _table(data_dir: str, name: str) -> str:
@@ -23,8 +24,8 @@ def _table(data_dir: str, name: str) -> str:
 
 
 def stream_pending_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streaming.pending_queue_stream(spark, _table(data_dir, "row_changes"),
-                                          scratch_path(spark, "queue-stream"))
+    """The pending queue after the change feed has been read as a stream."""
+    return pending_queue_stream(spark, _table(data_dir, "row_changes"), scratch_path(spark, "queue-stream"))
 
 
 STREAM_PENDING_QUEUE_SQL = PENDING_QUEUE_SQL

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: queue, inbox, receipts and export.
+"""Structured Streaming jobs: inbox, receipts and export.
 
 Every job reads its source as a file stream and does its work in
 ``foreachBatch``.  Each micro-batch writes its outputs under
@@ -83,9 +83,9 @@ def read_all(spark: SparkSession, state_dir: str, table: str, schema: str,
     return df.drop("batch_id")
 
 
-def run_stream(stream: DataFrame, handle, checkpoint: str, trigger_once: bool = True):
+def run_stream(stream: DataFrame, handle, checkpoint: str, trigger_once: bool = True, output_mode: str = "append"):
     """Run ``handle(batch_df, batch_id)`` over everything available now."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -93,162 +93,8 @@ def run_stream(stream: DataFrame, handle, checkpoint: str, trigger_once: bool =
     return query
 
 
-# ---------------------------------------------------------------- pending queue
-
-def pending_queue_stream(spark: SparkSession, changes_path: str, state_dir: str,
-                         files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the pending queue up to date from the change feed.
-
-    Each micro-batch folds its signals, in seq order, onto the queue left by
-    the previous batch and stores the new queue as that batch's snapshot.
-    Returns the latest snapshot once all available changes are consumed.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = read_batch(spark, state_dir, "queue", batch_id - 1, QUEUE_SCHEMA)
-        signals = capture.capture_signals(batch).select("feed", "key", "seq", "op")
-        queue = fold_signals(pending_as_signals(previous).unionByName(signals))
-        write_batch(queue, state_dir, "queue", batch_id)
-
-    run_stream(read_table_stream(spark, changes_path, files_per_trigger), handle,
-               os.path.join(state_dir, "checkpoint"))
-    return latest_snapshot(spark, state_dir, "queue", QUEUE_SCHEMA)
-
-
-def latest_snapshot(spark: SparkSession, state_dir: str, table: str, schema: str) -> DataFrame:
-    """The snapshot written by the highest batch id (from folder names)."""
-    path = os.path.join(state_dir, table)
-    if not _is_dir(spark, path):
-        return spark.createDataFrame([], schema)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p)
-           if s.getPath().getName().startswith("batch_id=")]
-    return spark.read.parquet(batch_path(state_dir, table, max(ids))) if ids else spark.createDataFrame([], schema)
-
-
 # ---------------------------------------------------------------- inbox
 
-OUTCOME_SCHEMA = ("msg_id long, received_at timestamp_ntz, register string, external_number string, "
-                          "kp_number string, status string, error string, existing_kp string, cashier_id long")
-
-
-def cash_receipts_stream(spark: SparkSession, inbox_path: str, sales_reps: DataFrame,
-                         contractors: DataFrame, state_dir: str,
-                         files_per_trigger: int | None = None) -> DataFrame:
-    """Book receipts from the message stream against the full ledger of
-    numbers booked by earlier micro-batches; no time bound applies."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ledger = read_all(spark, state_dir, "ledger", LEDGER_SCHEMA, before=batch_id)
-        parsed = inbound._typed(batch, "OUT/new_kp", "NewKPConfirmation", RECEIPT_SCHEMA)
-        receipts = inbound.receipt_rows(parsed)
-        outcome = inbound.validate_receipts(receipts, sales_reps, contractors, ledger)
-        write_batch(outcome, state_dir, "receipts", batch_id)
-        booked = read_batch(spark, state_dir, "receipts", batch_id, RECEIPT_OUTCOME_SCHEMA) \
-            .where((F.col("status") == "BOOKED") & F.col("external_number").isNotNull()) \
-            .select("external_number", "kp_number")
-        write_batch(booked, state_dir, "ledger", batch_id)
-
-    run_stream(read_table_stream(spark, inbox_path, files_per_trigger), handle,
-               os.path.join(state_dir, "checkpoint"))
-    return read_all(spark, state_dir, "receipts", RECEIPT_OUTCOME_SCHEMA)
-
-
-# ---------------------------------------------------------------- export
-
-EXPORTED_SCHEMA = "feed string, key long, seq long"
-ENABLED_FEEDS = ("INVOICES", "CONTRACTORS", "COMMODITIES", "WAREHOUSES", "INVOICES_PAYMENTS")
-
-
-def feed_documents(tables, queue: DataFrame) -> dict[str, tuple[DataFrame, DataFrame, str, str]]:
-    """Per enabled feed: (batches, rows with key and batch_no, root, row tag)."""
-    batches = export_batches(queue)
-    out = {}
-
-    def keyed(feed, rows, key_col="id"):
-        b = batches.where(F.col("feed") == feed)
-        return b, rows.join(b.select(F.col("key").alias(key_col), "batch_no"), key_col) \
-            .withColumn("key", F.col(key_col))
-
-    inv = batches.where(F.col("feed") == "INVOICES")
-    out["INVOICES"] = (*keyed("INVOICES", feeds.feed_invoices(
-        tables.sales_invoices, tables.invoice_lines, tables.settlements, keys=inv)), "INVOICES", "INVOICE")
-    com = batches.where(F.col("feed") == "COMMODITIES")
-    out["COMMODITIES"] = (*keyed("COMMODITIES", feeds.feed_commodities(
-        tables.commodities, tables.prices, keys=com)), "COMMODITIES", "COMMODITY")
-    pay = batches.where(F.col("feed") == "INVOICES_PAYMENTS")
-    out["INVOICES_PAYMENTS"] = (*keyed("INVOICES_PAYMENTS", feeds.feed_invoice_payments(
-        tables.settlements, keys=pay)), "INVOICES_PAYMENTS", "INVOICE_PAYMENTS")
-    # a customer document is also sent when its payer is dirty: the rows are
-    # the dirty customers and their children, batched with the dirty key
-    con = batches.where(F.col("feed") == "CONTRACTORS")
-    rows = feeds.feed_contractors(tables.contractors, tables.contractor_groups, tables.sales_reps, keys=con)
-    own = rows.join(con.select(F.col("key").alias("id"), "batch_no"), "id")
-    child = rows.join(con.select(F.col("key").alias("payer_id"), F.col("batch_no").alias("_b")), "payer_id") \
-        .withColumnRenamed("_b", "batch_no")
-    con_rows = own.unionByName(child).dropDuplicates(["id"]).withColumn("key", F.col("id"))
-    out["CONTRACTORS"] = (con, con_rows, "CONTRACTORS", "CONTRACTOR")
-    lots = stock_batches(queue, tables.stock_lots)
-    pair_batch = lots.select("item_id", "warehouse_code", "batch_no").distinct()
-    stock = feeds.export_warehouse_stock(tables.stock_lots, lots.select("key")) \
-        .join(pair_batch, ["item_id", "warehouse_code"]) \
-        .withColumn("key", F.col("item_id")).withColumn("_order", F.concat_ws("/", "item_id", "warehouse_code"))
-    # stock keys naming no lot form an empty batch, logged NO_DATA and cleared
-    no_lot = (queue.where(F.col("feed") == "WAREHOUSES").select("key")
-              .join(lots.select("key"), "key", "left_anti").withColumn("batch_no", F.lit(-1)))
-    stock_keys = lots.select("key", "batch_no").unionByName(no_lot)
-    out["WAREHOUSES"] = (stock_keys.select(F.lit("WAREHOUSES").alias("feed"), "key", "batch_no"), stock,
-                         "WAREHOUSES", "WAREHOUSE")
-    return out
-
-
-def export_feeds_stream(spark: SparkSession, changes_path: str, tables, state_dir: str,
-                        files_per_trigger: int | None = None) -> DataFrame:
-    """Outbound streaming job.  At each trigger the new signals are folded
-    into the queue, every pending key of every enabled feed is exported
-    from the current tables (one XML document per batch), outcomes are
-    logged and published keys are cleared; failed batches stay pending.
-
-    Returns ``(feed, key, last_seq)`` for every key ever exported.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = read_batch(spark, state_dir, "queue", batch_id - 1, QUEUE_SCHEMA)
-        signals = capture.capture_signals(batch).select("feed", "key", "seq", "op")
-        queue_path = batch_path(state_dir, "queue_in", batch_id)
-        fold_signals(pending_as_signals(previous).unionByName(signals)).write.mode("overwrite").parquet(queue_path)
-        queue = spark.read.parquet(queue_path)
-        remaining = queue
-        for feed, (batches, rows, root, row_tag) in feed_documents(tables, queue).items():
-            order = "_order" if "_order" in rows.columns else "id"
-            docs = export.documents(rows.drop("key"), "batch_no", order, root, row_tag)
-            try:
-                export.write_documents(docs, os.path.join(state_dir, "files", feed, f"batch_id={batch_id}"),
-                                       replay=True)
-                written = True
-            except Exception:  # logged as ERROR; the keys stay pending
-                written = False
-            counts = rows.select("batch_no").withColumn("feed", F.lit(feed))
-            outcomes = export.batch_outcomes(batches, counts, list(ENABLED_FEEDS), written)
-            write_batch(outcomes.withColumn("run", F.lit(batch_id)), state_dir, f"log/{feed}", batch_id)
-            remaining = export.clear_published(remaining, batches, outcomes)
-        # feeds that are not published still get a logged outcome and are cleared
-        others = export_batches(queue).where(~F.col("feed").isin(*ENABLED_FEEDS))
-        none = others.limit(0).select("feed", "batch_no")
-        outcomes = export.batch_outcomes(others, none, list(ENABLED_FEEDS))
-        write_batch(outcomes.withColumn("run", F.lit(batch_id)), state_dir, "log/OTHER", batch_id)
-        remaining = export.clear_published(remaining, others, outcomes)
-        done = queue.join(remaining.select("feed", "key"), ["feed", "key"], "left_anti")
-        write_batch(done.select("feed", "key", F.col("first_seq").alias("seq")), state_dir, "exported", batch_id)
-        write_batch(remaining, state_dir, "queue", batch_id)
-
-    run_stream(read_table_stream(spark, changes_path, files_per_trigger), handle,
-               os.path.join(state_dir, "checkpoint"))
-    exported = read_all(spark, state_dir, "exported", EXPORTED_SCHEMA)
-    return exported.groupBy("feed", "key").agg(F.max("seq").alias("last_seq"))
-
-
-# ---------------------------------------------------------------- inbound processing
-
 OUTCOME_SCHEMA = ("msg_id long, received_at timestamp_ntz, file_name string, msg_type string, "
                   "status string, error string")
 INBOX_SCHEMA = ("msg_id long, received_at timestamp_ntz, folder string, file_name string, "

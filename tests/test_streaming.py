@@ -4,9 +4,11 @@ arrival order, so each file lands as its own micro-batch."""
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from fieldsync.jobs import inbound as inbound_jobs
 from fieldsync.plans import capture
 from fieldsync.sources.tables import Tables
 from fieldsync.streaming import jobs as streaming
+from fieldsync.streaming import queue
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +52,22 @@ def rows(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_queue_stream_equals_batch_fold_across_restart(spark, small_dir):
+@pytest.mark.parametrize("before", [False, True])
+def test_pending_signal_equals_a_fold_one_by_one(before):
+    for n in range(1, 8):
+        for deletes in itertools.product([False, True], repeat=n):
+            entry = queue.UNCHANGED if before else queue.EMPTY
+            for i, delete in enumerate(deletes):
+                if entry == queue.EMPTY:
+                    entry = i
+                elif delete:
+                    entry = queue.EMPTY
+            assert queue.pending_signal(before, np.array(deletes)) == entry, deletes
+
+
+@pytest.mark.parametrize("merge_every", [2, 50])
+def test_queue_stream_equals_batch_fold_across_restart(spark, small_dir, monkeypatch, merge_every):
+    monkeypatch.setattr(queue, "MERGE_EVERY", merge_every)
     work = tempfile.mkdtemp(prefix="fieldsync-test-")
     changes = Tables(spark, small_dir).row_changes
     prepared = split_table(spark, changes, "seq", 4, os.path.join(work, "prepared"))
@@ -57,13 +75,13 @@ def test_queue_stream_equals_batch_fold_across_restart(spark, small_dir):
     os.makedirs(inbox)
     state = os.path.join(work, "state")
     land(prepared, inbox, 2)
-    streaming.pending_queue_stream(spark, inbox, state, files_per_trigger=1)
+    queue.pending_queue_stream(spark, inbox, state, files_per_trigger=1)
     land(prepared, inbox, 4)
-    got = streaming.pending_queue_stream(spark, inbox, state, files_per_trigger=1)
+    got = queue.pending_queue_stream(spark, inbox, state, files_per_trigger=1)
     expected = capture.pending_queue(changes)
     assert rows(got, "feed", "key", "op", "first_seq") == rows(expected, "feed", "key", "op", "first_seq")
     # running again with nothing new changes nothing
-    again = streaming.pending_queue_stream(spark, inbox, state, files_per_trigger=1)
+    again = queue.pending_queue_stream(spark, inbox, state, files_per_trigger=1)
     assert rows(again, "feed", "key", "op", "first_seq") == rows(expected, "feed", "key", "op", "first_seq")
 
 
