@@ -40,6 +40,17 @@ def order_lines(items: DataFrame, finalised: DataFrame, commodities: DataFrame)
                     gross.cast("decimal(24,2)").alias("gross_value")))
 
 
+def applied_orders(headers: DataFrame, outcomes: DataFrame, templates: DataFrame) -> DataFrame:
+    """Headers of the processed order messages whose template exists, with that ``template`` and the ``days`` to pay."""
+    done = outcomes.where(F.col("status") == "PROCESSED").select("msg_id")
+    days = F.when(F.col("payment_method").isin(*CASH_PAYMENT_METHODS), F.lit(0)).otherwise(
+        F.coalesce("payment_days", "template.payment_days"))
+    return (headers.where(F.col("delivery_date").isNotNull() & F.col("order_number").isNotNull()
+                          & F.col("buyer").isNotNull())
+            .join(done, "msg_id", "left_semi").join(F.broadcast(usable_templates(templates)), "pattern")
+            .withColumn("days", days.cast("int")))
+
+
 def orders_after(headers: DataFrame, outcomes: DataFrame, numbered: DataFrame, templates: DataFrame,
                  lines: DataFrame, cancellations: DataFrame) -> DataFrame:
     """The orders that the processed messages leave, with ``latest_msg_id``.
@@ -49,11 +60,8 @@ def orders_after(headers: DataFrame, outcomes: DataFrame, numbered: DataFrame, t
     exists.  ``cancellations`` with an outcome of PROCESSED mark their order."""
     key = ["order_number", "buyer"]
     done = outcomes.where(F.col("status") == "PROCESSED").select("msg_id")
-    applied = (headers.where(F.col("delivery_date").isNotNull() & F.col("order_number").isNotNull()
-                             & F.col("buyer").isNotNull())
-               .join(done, "msg_id", "left_semi").join(F.broadcast(usable_templates(templates)), "pattern"))
-    latest = applied.groupBy(*key).agg(F.max_by(
-        F.struct("msg_id", "order_type", "payment_method", "payment_days", "template"),
+    latest = applied_orders(headers, outcomes, templates).groupBy(*key).agg(F.max_by(
+        F.struct("msg_id", "order_type", "payment_method", "days", "template"),
         F.struct("received_at", "msg_id")).alias("m"))
     values = lines.groupBy(F.col("msg_id").alias("latest_msg_id")).agg(
         F.sum("net_value").alias("net"), F.sum("gross_value").alias("gross"))
@@ -63,11 +71,9 @@ def orders_after(headers: DataFrame, outcomes: DataFrame, numbered: DataFrame, t
     orders = (latest.withColumn("latest_msg_id", F.col("m.msg_id")).join(numbered.select(*key, "symbol"), key)
               .join(values, "latest_msg_id", "left").join(cancelled, key, "left")
               .withColumn("gross_value", F.coalesce(F.col("gross").cast("decimal(38,2)"), zero)))
-    days = F.when(F.col("m.payment_method").isin(*CASH_PAYMENT_METHODS), F.lit(0)).otherwise(
-        F.coalesce("m.payment_days", "m.template.payment_days"))
     return orders.select(
         *key, "symbol", F.col("m.order_type").alias("order_type"), F.col("m.template.currency").alias("currency"),
-        F.col("m.template.sales_point").alias("sales_point"), days.cast("int").alias("payment_days"),
+        F.col("m.template.sales_point").alias("sales_point"), F.col("m.days").alias("payment_days"),
         F.coalesce(F.col("net").cast("decimal(38,2)"), zero).alias("net_value"), "gross_value",
         F.when(F.col("m.payment_method") == CASH_ON_DELIVERY, F.col("gross_value")).alias("cash_on_delivery"),
         F.coalesce("_cancelled", F.lit("N")).alias("cancelled"), "latest_msg_id")
