@@ -89,6 +89,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
         "page_id", "url", "payload",
         F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original")).alias("original"), "original_url")
 
+    run = uuid.uuid4().hex  # keeps the ids of records apart when archives of several runs are read together
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, base = file_store(folder)
         store.create_dir(base, recursive=True)
@@ -107,7 +109,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
                     paths.append(f"{base}/part-{part:05d}-{len(paths):04d}.warc.gz")
                     out, size = store.open_output_stream(f"{paths[-1]}.{task.taskAttemptId()}", compression=None), 0
                 out.write(capture_records(None if pd.isna(page_id) else int(page_id), url, content,
-                                          None if pd.isna(original) else int(original), original_url, f"{part}/{number}"))
+                                          None if pd.isna(original) else int(original), original_url,
+                                          f"{run}/{part}/{number}"))
                 number, size = number + 1, size + len(content)
         if out is not None:
             finish()

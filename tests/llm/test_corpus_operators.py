@@ -254,6 +254,17 @@ def test_archives_return_every_page(spark):
     assert [r[1] for r in records] == ["request", "response", "metadata"] and records[1][7] == b"body\r\n\r\nmore"
 
 
+def test_archives_of_two_runs_are_read_together(spark):
+    folder = common.scratch_path(spark, "two-runs")
+    files = [web_archive.write_archives(spark.createDataFrame([(i, f"http://{i}.example/", f"<p>{i}</p>")],
+                                                              "page_id long, url string, html string"), f"{folder}/{i}")
+             for i in (1, 2)]
+    got = web_archive.assemble(web_archive.read_archives(files[0].union(files[1]))).collect()
+    assert sorted((r["metadata"]["target_uri"], r["response"]["payload"]) for r in got) == [
+        ("http://1.example/", b"<p>1</p>"), ("http://2.example/", b"<p>2</p>")]
+    assert all(r["metadata"]["target_uri"] == r["response"]["target_uri"] for r in got)
+
+
 def test_bins_hold_every_piece_once(documents):
     rows = packing.pack_documents(documents).collect()
     bins = {}
