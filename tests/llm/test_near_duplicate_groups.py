@@ -52,3 +52,14 @@ def test_every_rest_link_is_found_without_leaders(spark):
     links = near_duplicates._rest_links(members, texts)
     groups = {r["component"] for r in near_duplicates.components(links).collect()}
     assert groups == {0} and set(_groups(rows).values()) == {0}
+
+
+def test_further_links_are_followed_between_components_only(spark, monkeypatch):
+    followed = []
+    components = near_duplicates.components
+    monkeypatch.setattr(near_duplicates, "components", lambda links: followed.append(links.count()) or components(links))
+    labels = spark.createDataFrame([(i, 10 * (i // 10)) for i in range(30)], "id long, component long")
+    links = spark.createDataFrame([(a, b) for a in range(10, 20) for b in range(20, 30)] + [(41, 12), (50, 51), (3, 4)], "a long, b long")
+    found = {r["id"]: r["component"] for r in near_duplicates._merged(labels, links).collect()}
+    assert found == {i: 0 if i < 10 else 10 for i in range(30)} | {41: 10, 50: 50, 51: 50}
+    assert followed == [3]
