@@ -6,8 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
+from fieldsync.llm import collocations
 from fieldsync.llm.collocations import mine_phrases
 
 
@@ -57,3 +59,14 @@ def test_best_phrases_are_those_of_a_full_count(spark, rows, wanted):
 
 def test_no_documents_give_no_phrases(spark):
     assert mine_phrases(spark.createDataFrame([], "lang string, text string")).isEmpty()
+
+
+def test_words_are_handed_on_before_a_worker_knows_many(monkeypatch):
+    monkeypatch.setattr(collocations, "_KNOWN", 20)
+    monkeypatch.setattr(collocations, "_TEXTS", 2)
+    texts = [" ".join(f"w{(i * 7 + k) % 60}" for k in range(12)) for i in range(40)]
+    found = list(collocations._tokenised(iter([pd.DataFrame({"lang": "en", "text": texts})])))
+    words = [frame for frame in found if frame["word"].notna().all()]
+    assert len(words) > 1 and max(map(len, words)) <= 20 + 2 * 12
+    counts = pd.concat(words).groupby("word")["n"].sum().to_dict()
+    assert counts == dict(Counter(" ".join(texts).split()))
