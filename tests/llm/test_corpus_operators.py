@@ -8,6 +8,8 @@ import io
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -308,6 +310,15 @@ def test_separators_are_no_white_space_to_the_encoder():
         assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_the_encoder_starts_no_threads():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    threads = "len(os.listdir('/proc/self/task'))"
+    code = (f"import os; from fieldsync.llm.token_grammar import TextEncoder; e = TextEncoder({path!r}); before = {threads}; "
+            f"e(' '.join(map(str, range(5000)))); print({threads} - before)")
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    assert subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True).stdout == "0\n"
+
+
 def test_perplexity_tells_odd_text_from_trusted_text(spark):
     rng = random.Random(6)
     rows = [(i, "en", _sentence(rng, 80)) for i in range(200)] + [(500, "en", "%%$$ QXZ!! " * 30), (501, "xx", None), (502, None, "")]
