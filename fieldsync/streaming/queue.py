@@ -1,7 +1,8 @@
-"""The pending queue kept from the change feed, with one state entry per pending key.
+"""The pending queue kept from the change feed, with a state that tells which keys are pending.
 
-A trigger reads and writes the state of those keys only that have new signals,
-so its cost follows the changes and not the length of the queue.  It stores
+Neighbouring keys share one state entry, which has a bit for each.  A trigger
+reads and writes only the entries of keys that have new signals, so its cost
+follows the changes and not the length of the queue.  It stores
 what it has changed in the queue; every :data:`MERGE_EVERY` triggers the changes
 are merged into a whole snapshot, so that readers never have more than that many
 small tables to put together.  A trigger that runs again after a stop replaces
@@ -28,6 +29,8 @@ from fieldsync.streaming.keyed import last_batch
 
 CHANGE_SCHEMA = QUEUE_SCHEMA + ", version long"
 MERGE_EVERY = 50
+# Two to this power neighbouring keys share a state entry; it must stay the same for the life of a state folder.
+SPAN_BITS = 9
 # A signal travels as one number, four times its ``seq`` and the place of its operation here.
 OPS = (INSERT, UPDATE, DELETE)
 
@@ -53,16 +56,26 @@ def pending_signal(pending: bool, deletes: np.ndarray) -> int:
     return int(last_delete) + 1 if len(others) else EMPTY
 
 
-def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one key's new signals to its entry; gives the entry if it has changed, and NULL if it is gone."""
-    signals = np.sort(np.concatenate([batch["signal"].to_numpy() for batch in batches]))
-    at = pending_signal(state.exists, signals % 4 == OPS.index(DELETE))
-    if at == EMPTY and state.exists:
+def _fold(span: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply the new signals of neighbouring keys; gives the entries that have changed, with NULL for those that are gone."""
+    signals = pd.concat([batch[["key", "signal"]] for batch in batches]).sort_values(["key", "signal"])
+    keys, signal = signals["key"].to_numpy(), signals["signal"].to_numpy()
+    deletes = signal % 4 == OPS.index(DELETE)
+    pending = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(1 << SPAN_BITS, np.uint8)
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1))
+    found = []
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
+        place = keys[start] & ((1 << SPAN_BITS) - 1)
+        at = pending_signal(bool(pending[place]), deletes[start:end])
+        if at >= 0 or (at == EMPTY and pending[place]):
+            found.append((keys[start], signal[start + at] if at >= 0 else None))
+            pending[place] = at >= 0
+    if pending.any():
+        state.update((np.packbits(pending).tobytes(),))
+    elif state.exists:
         state.remove()
-        yield pd.DataFrame({"feed": [key[0]], "key": [key[1]], "signal": pd.array([None], "Int64")})
-    elif at >= 0:
-        state.update((int(signals[at]),))
-        yield pd.DataFrame({"feed": [key[0]], "key": [key[1]], "signal": [signals[at]]})
+    yield pd.DataFrame({"feed": span[0], "key": [key for key, _ in found],
+                        "signal": pd.array([entry for _, entry in found], "Int64")})
 
 
 def _changes_since(start: int) -> str:
@@ -83,14 +96,14 @@ def pending_queue_stream(spark: SparkSession, changes_path: str, state_dir: str,
     """Keep the pending queue up to date from the change feed; returns it once all available changes are consumed.
 
     Triggers must bring the changes in ``seq`` order; within a trigger any
-    order will do.  All signals that a trigger has for one key are folded by one
-    task, which holds about ten bytes for each; ``files_per_trigger`` bounds them.
+    order will do.  All signals that a trigger has for neighbouring keys are folded
+    by one task, which holds some 50 bytes for each; ``files_per_trigger`` bounds them.
     """
     signals = capture.capture_signals(read_table_stream(spark, changes_path, files_per_trigger))
     ops = F.array(*map(F.lit, OPS))
-    packed = signals.select("feed", "key", (F.col("seq") * 4 + F.array_position(ops, F.col("op")) - 1).alias("signal"))
-    changed = packed.groupBy("feed", "key").applyInPandasWithState(
-        _fold, "feed string, key long, signal long", "signal long", "update", GroupStateTimeout.NoTimeout).select(
+    packed = signals.select("feed", F.shiftright("key", SPAN_BITS).alias("span"), "key", (F.col("seq") * 4 + F.array_position(ops, F.col("op")) - 1).alias("signal"))
+    changed = packed.groupBy("feed", "span").applyInPandasWithState(
+        _fold, "feed string, key long, signal long", "pending binary", "update", GroupStateTimeout.NoTimeout).select(
         "feed", "key", F.get(ops, (F.col("signal") % 4).cast("int")).alias("op"),
         F.shiftright("signal", 2).alias("first_seq"))
 

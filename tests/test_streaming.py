@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -65,6 +66,37 @@ def test_pending_signal_equals_a_fold_one_by_one(before):
             assert queue.pending_signal(before, np.array(deletes)) == entry, deletes
 
 
+class Entry:
+    """A state entry held in memory for the test."""
+    value = None
+    exists = property(lambda self: self.value is not None)
+    get = property(lambda self: self.value)
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+
+def test_neighbouring_keys_share_an_entry_and_keep_their_own_signals():
+    rng, entry, queued, expected, seq = np.random.default_rng(5), Entry(), {}, {}, 0
+    for _ in range(30):
+        signals = [(int(key), seq + i, int(op)) for i, (key, op) in enumerate(zip(rng.integers(-4, 0, 9), rng.integers(0, 3, 9)))]
+        seq += len(signals)
+        for key, at, op in signals:
+            if key not in expected:
+                expected[key] = at * 4 + op
+            elif queue.OPS[op] == queue.DELETE:
+                del expected[key]
+        rows = pd.DataFrame([(key, at * 4 + op) for key, at, op in signals[::-1]], columns=["key", "signal"])
+        for found in queue._fold(("ITEMS", -1), iter([rows[:5], rows[5:]]), entry):
+            for key, signal in zip(found["key"], found["signal"]):
+                queued[key] = None if pd.isna(signal) else int(signal)
+        assert {key: signal for key, signal in queued.items() if signal is not None} == expected
+        assert entry.exists == bool(expected)
+
+
 @pytest.mark.parametrize("merge_every", [2, 50])
 def test_queue_stream_equals_batch_fold_across_restart(spark, small_dir, monkeypatch, merge_every):
     monkeypatch.setattr(queue, "MERGE_EVERY", merge_every)
