@@ -13,6 +13,7 @@ back from the previous batch.  The checkpoint keeps the consumed offsets.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,46 +147,35 @@ EXPORTED_SCHEMA = "feed string, key long, seq long"
 ENABLED_FEEDS = ("INVOICES", "CONTRACTORS", "COMMODITIES", "WAREHOUSES", "INVOICES_PAYMENTS")
 
 
-def feed_documents(tables, queue: DataFrame) -> dict[str, tuple[DataFrame, DataFrame, str, str]]:
-    """Per enabled feed: (batches, rows with key and batch_no, root, row tag)."""
-    batches = export_batches(queue)
-    out = {}
-
-    def keyed(feed, rows, key_col="id"):
-        b = batches.where(F.col("feed") == feed)
-        return b, rows.join(b.select(F.col("key").alias(key_col), "batch_no"), key_col) \
-            .withColumn("key", F.col(key_col))
-
-    inv = batches.where(F.col("feed") == "INVOICES")
-    out["INVOICES"] = (*keyed("INVOICES", feeds.feed_invoices(
-        tables.sales_invoices, tables.invoice_lines, tables.settlements, keys=inv)), "INVOICES", "INVOICE")
-    com = batches.where(F.col("feed") == "COMMODITIES")
-    out["COMMODITIES"] = (*keyed("COMMODITIES", feeds.feed_commodities(
-        tables.commodities, tables.prices, keys=com)), "COMMODITIES", "COMMODITY")
-    pay = batches.where(F.col("feed") == "INVOICES_PAYMENTS")
-    out["INVOICES_PAYMENTS"] = (*keyed("INVOICES_PAYMENTS", feeds.feed_invoice_payments(
-        tables.settlements, keys=pay)), "INVOICES_PAYMENTS", "INVOICE_PAYMENTS")
-    # a customer document is also sent when its payer is dirty: the rows are
-    # the dirty customers and their children, batched with the dirty key
-    con = batches.where(F.col("feed") == "CONTRACTORS")
+def feed_documents(tables, batches: DataFrame, lots: DataFrame) -> dict[str, tuple[DataFrame, str]]:
+    """Per enabled feed: its rows with ``batch_no``, and their row tag.
+
+    ``batches`` holds the keys of all feeds with their batch, ``lots`` the
+    pending stock lots with their item, warehouse and batch."""
+    def of(feed: str) -> DataFrame:
+        return batches.where(F.col("feed") == feed).select("key", "batch_no")
+
+    def numbered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(keys.withColumnRenamed("key", "id"), "id")
+
+    inv, com, pay, con = map(of, ("INVOICES", "COMMODITIES", "INVOICES_PAYMENTS", "CONTRACTORS"))
+    # a customer document is also sent when its payer is dirty, in the batch of the dirty key
     rows = feeds.feed_contractors(tables.contractors, tables.contractor_groups, tables.sales_reps, keys=con)
-    own = rows.join(con.select(F.col("key").alias("id"), "batch_no"), "id")
-    child = rows.join(con.select(F.col("key").alias("payer_id"), F.col("batch_no").alias("_b")), "payer_id") \
-        .withColumnRenamed("_b", "batch_no")
-    con_rows = own.unionByName(child).dropDuplicates(["id"]).withColumn("key", F.col("id"))
-    out["CONTRACTORS"] = (con, con_rows, "CONTRACTORS", "CONTRACTOR")
-    lots = stock_batches(queue, tables.stock_lots)
+    customers = (rows.join(con.select(F.col("key").alias("payer_id"), F.col("batch_no").alias("_payer")), "payer_id", "left")
+                 .join(con.select(F.col("key").alias("id"), F.col("batch_no").alias("_own")), "id", "left")
+                 .withColumn("batch_no", F.coalesce("_own", "_payer")).drop("_own", "_payer").dropDuplicates(["id"]))
     pair_batch = lots.select("item_id", "warehouse_code", "batch_no").distinct()
     stock = feeds.export_warehouse_stock(tables.stock_lots, lots.select("key")) \
         .join(pair_batch, ["item_id", "warehouse_code"]) \
-        .withColumn("key", F.col("item_id")).withColumn("_order", F.concat_ws("/", "item_id", "warehouse_code"))
-    # stock keys naming no lot form an empty batch, logged NO_DATA and cleared
-    no_lot = (queue.where(F.col("feed") == "WAREHOUSES").select("key")
-              .join(lots.select("key"), "key", "left_anti").withColumn("batch_no", F.lit(-1)))
-    stock_keys = lots.select("key", "batch_no").unionByName(no_lot)
-    out["WAREHOUSES"] = (stock_keys.select(F.lit("WAREHOUSES").alias("feed"), "key", "batch_no"), stock,
-                         "WAREHOUSES", "WAREHOUSE")
-    return out
+        .withColumn("_order", F.concat_ws("/", "item_id", "warehouse_code"))
+    return {
+        "INVOICES": (numbered(feeds.feed_invoices(
+            tables.sales_invoices, tables.invoice_lines, tables.settlements, keys=inv), inv), "INVOICE"),
+        "COMMODITIES": (numbered(feeds.feed_commodities(tables.commodities, tables.prices, keys=com), com), "COMMODITY"),
+        "INVOICES_PAYMENTS": (numbered(feeds.feed_invoice_payments(tables.settlements, keys=pay), pay), "INVOICE_PAYMENTS"),
+        "CONTRACTORS": (customers, "CONTRACTOR"),
+        "WAREHOUSES": (stock, "WAREHOUSE"),
+    }
 
 
 def export_feeds_stream(spark: SparkSession, changes_path: str, tables, state_dir: str,
@@ -194,38 +184,43 @@ def export_feeds_stream(spark: SparkSession, changes_path: str, tables, state_di
     into the queue, every pending key of every enabled feed is exported
     from the current tables (one XML document per batch), outcomes are
     logged and published keys are cleared; failed batches stay pending.
+    Each step is stored before the next one uses it, so it is done once.
 
     Returns ``(feed, key, last_seq)`` for every key ever exported.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        def step(table: str, rows: DataFrame) -> DataFrame:
+            write_batch(rows, state_dir, table, batch_id)
+            return spark.read.schema(rows.schema).parquet(batch_path(state_dir, table, batch_id))
+
         previous = read_batch(spark, state_dir, "queue", batch_id - 1, QUEUE_SCHEMA)
         signals = capture.capture_signals(batch).select("feed", "key", "seq", "op")
-        queue_path = batch_path(state_dir, "queue_in", batch_id)
-        fold_signals(pending_as_signals(previous).unionByName(signals)).write.mode("overwrite").parquet(queue_path)
-        queue = spark.read.parquet(queue_path)
-        remaining = queue
-        for feed, (batches, rows, root, row_tag) in feed_documents(tables, queue).items():
-            order = "_order" if "_order" in rows.columns else "id"
-            docs = export.documents(rows.drop("key"), "batch_no", order, root, row_tag)
+        queue = step("queue_in", fold_signals(pending_as_signals(previous).unionByName(signals)))
+        lots = step("lots", stock_batches(queue, tables.stock_lots))
+        # stock keys naming no lot form an empty batch, logged NO_DATA and cleared
+        stock_keys = queue.where(F.col("feed") == "WAREHOUSES").select("feed", "key").join(
+            lots.select("key", "batch_no"), "key", "left").withColumn("batch_no", F.coalesce("batch_no", F.lit(-1)))
+        batches = step("batches", export_batches(queue).unionByName(stock_keys))
+        logs = []
+        for feed, (rows, row_tag) in feed_documents(tables, batches, lots).items():
+            rows = step(f"documents/{feed}", rows)
+            docs = export.documents(rows, "batch_no", "_order" if "_order" in rows.columns else "id", feed, row_tag)
             try:
                 export.write_documents(docs, os.path.join(state_dir, "files", feed, f"batch_id={batch_id}"),
                                        replay=True)
                 written = True
             except Exception:  # logged as ERROR; the keys stay pending
                 written = False
-            counts = rows.select("batch_no").withColumn("feed", F.lit(feed))
-            outcomes = export.batch_outcomes(batches, counts, list(ENABLED_FEEDS), written)
-            write_batch(outcomes.withColumn("run", F.lit(batch_id)), state_dir, f"log/{feed}", batch_id)
-            remaining = export.clear_published(remaining, batches, outcomes)
+            outcomes = export.batch_outcomes(batches.where(F.col("feed") == feed),
+                                             rows.select(F.lit(feed).alias("feed"), "batch_no"), list(ENABLED_FEEDS), written)
+            logs.append(step(f"log/{feed}", outcomes.withColumn("run", F.lit(batch_id))))
         # feeds that are not published still get a logged outcome and are cleared
-        others = export_batches(queue).where(~F.col("feed").isin(*ENABLED_FEEDS))
-        none = others.limit(0).select("feed", "batch_no")
-        outcomes = export.batch_outcomes(others, none, list(ENABLED_FEEDS))
-        write_batch(outcomes.withColumn("run", F.lit(batch_id)), state_dir, "log/OTHER", batch_id)
-        remaining = export.clear_published(remaining, others, outcomes)
+        others = batches.where(~F.col("feed").isin(*ENABLED_FEEDS))
+        outcomes = export.batch_outcomes(others, others.limit(0), list(ENABLED_FEEDS))
+        logs.append(step("log/OTHER", outcomes.withColumn("run", F.lit(batch_id))))
+        remaining = step("queue", export.clear_published(queue, batches, reduce(DataFrame.unionByName, logs)))
         done = queue.join(remaining.select("feed", "key"), ["feed", "key"], "left_anti")
         write_batch(done.select("feed", "key", F.col("first_seq").alias("seq")), state_dir, "exported", batch_id)
-        write_batch(remaining, state_dir, "queue", batch_id)
 
     run_stream(read_table_stream(spark, changes_path, files_per_trigger), handle,
                os.path.join(state_dir, "checkpoint"))

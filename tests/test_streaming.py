@@ -175,3 +175,8 @@ def test_export_stream_resumes_after_a_stop_behind_the_written_documents(spark,
     expected = streaming.export_feeds_stream(spark, inbox, t, whole, files_per_trigger=1)
     assert rows(resumed, "feed", "key", "last_seq") == rows(expected, "feed", "key", "last_seq")
     assert outcome(stopped) == outcome(whole)
+    # the rows of every feed are built once and stored: documents and log come from there
+    for feed in streaming.ENABLED_FEEDS:
+        stored = spark.read.parquet(os.path.join(whole, "documents", feed))
+        log = spark.read.parquet(os.path.join(whole, "log", feed))
+        assert stored.count() == (log.agg(F.sum("rows")).first()[0] or 0)
