@@ -152,3 +152,14 @@ def test_lists_of_empty_entries_give_no_element(spark):
     got = {r.id: "".join(r.x.split()) for r in rows.select("id", export.render_rows(rows, "ROW").alias("x")).collect()}
     assert got[1] == "<ROW><ID>1</ID></ROW>" and got[3] == "<ROW><ID>3</ID></ROW>"
     assert got[2].count("<LINE>") == 1 and got[2].count("<N>1</N>") == 1 and got[2].count("<NOTE>a</NOTE>") == 1
+
+
+def test_documents_written_row_by_row_equal_those_built_in_memory(spark):
+    rows = invoices(spark).union(invoices(spark).withColumn("id", F.col("id") + 20)).repartition(5)
+    path = os.path.join(tempfile.mkdtemp(prefix="fieldsync-test-"), "documents")
+    got = export.publish_documents(rows, "batch", "id", "INVOICES", "INVOICE", path)
+    want = export.documents(rows, "batch", "id", "INVOICES", "INVOICE")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert [len([f for f in os.listdir(f"{path}/files/batch={b}") if f.startswith("part-")]) for b in (0, 1)] == [1, 1]
+    none = export.publish_documents(rows.where("id < 0"), "batch", "id", "INVOICES", "INVOICE", path + "-none")
+    assert none.isEmpty()
