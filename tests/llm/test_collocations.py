@@ -70,3 +70,10 @@ def test_words_are_handed_on_before_a_worker_knows_many(monkeypatch):
     assert len(words) > 1 and max(map(len, words)) <= 20 + 2 * 12
     counts = pd.concat(words).groupby("word")["n"].sum().to_dict()
     assert counts == dict(Counter(" ".join(texts).split()))
+
+
+def test_long_texts_are_stored_in_short_rows():
+    text = " ".join(f"w{i}" for i in range(5_000))
+    found = pd.concat(collocations._tokenised(iter([pd.DataFrame({"lang": ["en"], "text": [text]})])))
+    rows = [len(tokens) for tokens in found.loc[found["word"].isna(), "tokens"]]
+    assert max(rows) < 300 and sum(rows) < 5_100
