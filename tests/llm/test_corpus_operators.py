@@ -310,6 +310,25 @@ def test_separators_are_no_white_space_to_the_encoder():
         assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_are_split_as_the_vocabulary_splits_them():
+    encode = token_grammar.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(3)
+    parts = [*" " * 8, *"\n\t\x1c\x85\xa0\u3000\u200b',!_\0", "'s", "'ll", "a", "bc", "12", *"éß×ɏɐªЖ中²½😀", "e\u0301", "..."]
+    for _ in range(5_000):  # made-up mixtures of blanks, marks and letters
+        text = "".join(rng.choices(parts, k=rng.randrange(14)))
+        assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode = token_grammar.text_encoder(path)
+    encode("so, a. b; c: d! e?")
+    known = len(encode.known)
+    encode("so élan élan, élan. élan; élan: élan! élan?")
+    assert len(encode.known) == known + 1
+    assert token_grammar.text_encoder(path) is encode  # later tasks of a worker go on with its words
+
+
 def test_the_encoder_starts_no_threads():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     threads = "len(os.listdir('/proc/self/task'))"
